@@ -20,8 +20,8 @@ from tapline.plans.lake import Lake
 from tapline.plans.query import as_text_records, export_delimited, read_delimited, run_sql
 from tapline.sources.tables import SourceTables
 
-# The query the directory ships with: every row of the published gold table.
-SHIPPED_QUERY = "SELECT * FROM {table};"
+# The query the directory ships with: every row and column of the published gold table.
+SHIPPED_QUERY = "SELECT brewery_type, country, state, brewery_count FROM {table};"
 
 
 def _silver(spark: SparkSession, tables: SourceTables, lake: Lake, run_date: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions.coordinates import parse_coordinate
@@ -16,15 +16,19 @@ def cast_coordinates(df: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     return df
 
 
-def stamp_ingestion_date(df: DataFrame, run_date: str | None, spec: DatasetSpec = BREWERIES) -> DataFrame:
-    """Add the processing date; the current date when none is given."""
-    stamp = F.lit(run_date).cast("date") if run_date else F.current_date()
+def stamp_ingestion_date(df: DataFrame, run_date: str | Column | None, spec: DatasetSpec = BREWERIES) -> DataFrame:
+    """Add the processing date (a date text or a column); the current date when none is given."""
+    if isinstance(run_date, Column):
+        stamp = run_date.cast("date")
+    else:
+        stamp = F.lit(run_date).cast("date") if run_date else F.current_date()
     return df.withColumn(spec.stamp_column, stamp)
 
 
-def to_silver(records: DataFrame, run_date: str | None, spec: DatasetSpec = BREWERIES) -> DataFrame:
+def to_silver(records: DataFrame, run_date: str | Column | None, spec: DatasetSpec = BREWERIES) -> DataFrame:
     """Declared columns in order, coordinates typed, stamped with the run date."""
-    typed = cast_coordinates(records.select(*spec.fields), spec)
+    extra = [c for c in records.columns if c.startswith("_")]
+    typed = cast_coordinates(records.select(*spec.fields, *extra), spec)
     return stamp_ingestion_date(typed, run_date, spec).select(*spec.silver_schema.fieldNames())
 
 

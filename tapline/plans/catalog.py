@@ -48,7 +48,7 @@ def publish_table(spark: SparkSession, database: str, table: str, path: str, sch
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
     full = f"{quote(database)}.{quote(table)}"
     stored = partitioned_schema(schema, partitions)
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(full):
         current = spark.table(full).schema
         if not _same_location(table_location(spark, full), path) or current.simpleString() != stored.simpleString():
             spark.sql(f"DROP TABLE {full}")

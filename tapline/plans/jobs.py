@@ -8,6 +8,7 @@ counting never rescans the data.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -184,52 +185,82 @@ def refresh(tables: SourceTables, lake: Lake, run_date: str, names: LayerNames |
     return aggregate(spark, lake, names)
 
 
-def _finished_dates(spark: SparkSession, path: str) -> set:
-    try:
-        return {r.run_date for r in spark.read.schema("run_date date").parquet(path).collect()}
-    except AnalysisException:
-        return set()
-
+MANIFEST_SCHEMA = "run_date date, batch string, finished_at timestamp_ntz"
 
-def backfill(tables: SourceTables, lake: Lake, max_dates: int | None = None) -> DataFrame:
-    """Rebuild silver and gold for every landed run date into per-date history tables.
 
-    Each run date's snapshot is written into its own folder, replacing only
-    that date; finished dates are recorded so that a restart skips them.
+def _manifest(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+
+
+def backfill(tables: SourceTables, lake: Lake, max_dates: int | None = None,
+             dates_per_job: int | None = None) -> DataFrame:
+    """Rebuild silver and gold for every landed run date into history tables.
+
+    Pending run dates are processed in batches (all at once by default).
+    History is partitioned by run date only, the key its readers filter on;
+    values that the snapshot layouts keep in partition folders get the same
+    treatment here ('' reads back as NULL), so a date's history rows equal
+    its snapshot tables as read back.
+    Each batch writes into its own folder, partitioned by run date, and is
+    then recorded in a manifest; readers take every run date from its latest
+    recorded batch. A restart skips recorded dates, a rerun of a date
+    replaces it as a whole, and other dates are never touched.
     ``max_dates`` stops after that many dates, as a stopped run would.
     """
     spark = tables.spark
     spec = lake.spec
-    silver_root, gold_root = lake.path("history/silver"), lake.path("history/gold")
-    progress = lake.path("history/_finished")
+    manifest_path = lake.path("history/_manifest")
+    finished = {r.run_date for r in _manifest(spark, manifest_path).select("run_date").collect()}
     dates = [r.run_date for r in tables.bronze_lines.select("run_date").distinct().orderBy("run_date").collect()]
-    done = _finished_dates(spark, progress)
-    processed = 0
-    for run_date in dates:
-        if run_date in done:
-            continue
-        if max_dates is not None and processed >= max_dates:
-            break
-        day = run_date.isoformat()
-        scan = json_scan(current_landing(tables.bronze_lines_of(day)), spec)
-        silver_path = f"{silver_root}/run_date={day}"
-        write_snapshot(to_silver(scan, day, spec), silver_path, spec.silver_partitions, lake.fmt)
-        silver = read_snapshot(spark, silver_path, spec.silver_schema, spec.silver_partitions, lake.fmt)
-        write_snapshot(count_by_type_location(silver, spec), f"{gold_root}/run_date={day}",
-                       spec.gold_partitions, lake.fmt)
-        spark.sql(f"SELECT DATE'{day}' AS run_date").write.mode("append").parquet(progress)
-        processed += 1
+    pending = [d for d in dates if d not in finished]
+    if max_dates is not None:
+        pending = pending[:max_dates]
+    step = dates_per_job or max(len(pending), 1)
+    for start in range(0, len(pending), step):
+        part = pending[start:start + step]
+        batch = uuid.uuid4().hex[:12]
+        lines = tables.bronze_lines.filter(F.col("run_date").isin(part))
+        scan = json_scan(current_landing(lines), spec)
+        silver = to_silver(scan.withColumn("_day", F.col("run_date")), F.col("_day"), spec).withColumn(
+            "run_date", F.col(spec.stamp_column)
+        )
+        silver_path = lake.path(f"history/silver/batch={batch}")
+        write_snapshot(as_partition_values(silver, spec.silver_partitions), silver_path, ("run_date",), lake.fmt)
+        stored = read_snapshot(spark, silver_path, _with_run_date(spec.silver_schema), ("run_date",), lake.fmt)
+        gold = stored.groupBy("run_date", *spec.group_keys).agg(F.count(F.lit(1)).alias(spec.count_column))
+        write_snapshot(as_partition_values(gold, spec.gold_partitions), lake.path(f"history/gold/batch={batch}"),
+                       ("run_date",), lake.fmt)
+        done = spark.createDataFrame([(d, batch) for d in part], "run_date date, batch string")
+        done.withColumn("finished_at", F.localtimestamp()).write.mode("append").parquet(manifest_path)
     return read_history(spark, lake, "gold")
 
 
+def as_partition_values(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Values as a partition folder stores them: an empty string becomes NULL."""
+    for c in columns:
+        df = df.withColumn(c, F.when(F.col(c) != F.lit(""), F.col(c)))
+    return df
+
+
+def _with_run_date(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("run_date", T.DateType(), True)] + list(schema.fields))
+
+
 def read_history(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
-    """A history table (one snapshot per run date) as read back, with its run_date."""
+    """A history table as read back: every run date from its latest recorded batch."""
     spec = lake.spec
-    schema, parts = (
-        (spec.gold_schema, spec.gold_partitions) if layer == "gold" else (spec.silver_schema, spec.silver_partitions)
+    schema = spec.gold_schema if layer == "gold" else spec.silver_schema
+    full = T.StructType([T.StructField("batch", T.StringType(), True)] + list(_with_run_date(schema).fields))
+    stored = read_snapshot(spark, lake.path(f"history/{layer}"), full, ("batch", "run_date"), lake.fmt)
+    latest = (
+        _manifest(spark, lake.path("history/_manifest"))
+        .groupBy("run_date")
+        .agg(F.max_by("batch", "finished_at").alias("batch"))
     )
-    full = T.StructType([T.StructField("run_date", T.DateType(), True)] + list(schema.fields))
-    return read_snapshot(spark, lake.path(f"history/{layer}"), full, ("run_date", *parts), lake.fmt)
+    return stored.join(latest, ["batch", "run_date"], "left_semi").drop("batch")
 
 
 __all__ = [

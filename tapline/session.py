@@ -50,6 +50,7 @@ def build_session(master: str = "local[*]", app: str = "tapline", shuffle_partit
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
@@ -57,3 +58,30 @@ def build_session(master: str = "local[*]", app: str = "tapline", shuffle_partit
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on every executor's Python workers.
+
+    Python data sources and grouped-map functions are pickled by reference;
+    the package is zipped once per session into the shared folder and added
+    to the session's Python files. On a cluster whose shared folder is not a
+    local path, the deployment ships the package (``--py-files``) instead.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tapline_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_run_dir(spark, "package")
+    if "://" in target.replace("file://", "") or (":" in target.split("/")[0] and not target.startswith("file:")):
+        return
+    local_target = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(local_target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(local_target, "tapline"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    sc._tapline_shipped = True

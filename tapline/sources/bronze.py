@@ -55,11 +55,11 @@ def landing_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_with_shape(lines: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
+def scan_with_shape(lines: DataFrame, spec: DatasetSpec = BREWERIES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-blank lines typed with the declared schema, plus an ``is_object`` flag.
 
     Lines that are not exactly one JSON object keep a row with every declared
-    column NULL, so counts stay whole.
+    column NULL, so counts stay whole. ``keep`` names extra line columns to carry.
     """
     record = F.col("record")
     fields = declared_fields(record, spec.text_schema)
@@ -67,6 +67,7 @@ def scan_with_shape(lines: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFram
         "run_date",
         "feed",
         "line_no",
+        *keep,
         *[fields.getField(c).alias(c) for c in spec.fields],
         is_json_object(record).alias("is_object"),
     )
