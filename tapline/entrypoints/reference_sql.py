@@ -22,10 +22,9 @@ current_lines AS (
 
 
 def _field(name: str) -> str:
-    return (
-        f"CASE WHEN json_valid(record) AND json_type(record) = 'OBJECT' "
-        f"THEN json_extract_string(record, '$.\"{name}\"') END AS {name}"
-    )
+    # Lines that are not one JSON object are replaced by NULL before extraction.
+    only_objects = "CASE WHEN json_valid(record) AND json_type(record) = 'OBJECT' THEN record END"
+    return f"json_extract_string({only_objects}, '$.\"{name}\"') AS {name}"
 
 
 # Typed scan of the current lines: one row per non-blank line.
