@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapline.functions.json_text import declared_fields, is_blank, is_json_object, is_single_json_value
+from tapline.functions.json_text import is_blank, is_json_object, is_single_json_value
 from tapline.spec import BREWERIES, DatasetSpec
 
 LANDING_KEYS = ("run_date", "feed", "fetch_id", "landed_at")
@@ -62,14 +62,24 @@ def scan_with_shape(lines: DataFrame, spec: DatasetSpec = BREWERIES, keep: tuple
     column NULL, so counts stay whole. ``keep`` names extra line columns to carry.
     """
     record = F.col("record")
-    fields = declared_fields(record, spec.text_schema)
-    return lines.filter(~is_blank(record)).select(
+    # The parsed struct is its own column, so each line is parsed once and
+    # the 16 fields are read from it.
+    parsed = lines.filter(~is_blank(record)).select(
         "run_date",
         "feed",
         "line_no",
         *keep,
-        *[fields.getField(c).alias(c) for c in spec.fields],
         is_json_object(record).alias("is_object"),
+        F.from_json(record, spec.text_schema).alias("_fields"),
+    )
+    fields = F.when(F.col("is_object"), F.col("_fields"))
+    return parsed.select(
+        "run_date",
+        "feed",
+        "line_no",
+        *keep,
+        *[fields.getField(c).alias(c) for c in spec.fields],
+        "is_object",
     )
 
 
