@@ -75,3 +75,57 @@ def run_attempt_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
         "failed_attempts",
         F.coalesce(F.col("landings"), F.lit(0)).alias("landings"),
     )
+
+
+def shard_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per shard: the latest landed, completely fetched and attempted run dates, and how far behind it is.
+
+    ``run_dates_behind`` counts attempted run dates after the latest date that
+    is either landed or completely fetched: dates a refresh still has to land.
+    """
+    tables = sources(spark, sf_dir)
+    landed = tables.bronze_lines.groupBy("feed").agg(F.max("run_date").alias("last_landed_run_date"))
+    _, status = pg.combined_fetch_status(tables.directory_pages)
+    fetched = status.filter("succeeded").groupBy("feed").agg(F.max("run_date").alias("last_complete_fetch_run_date"))
+    attempted = tables.fetch_runs.select("feed", "run_date").distinct()
+    report = (
+        attempted.groupBy("feed").agg(F.max("run_date").alias("last_attempted_run_date"))
+        .join(landed, "feed", "full_outer")
+        .join(fetched, "feed", "full_outer")
+    )
+    ready = F.greatest("last_landed_run_date", "last_complete_fetch_run_date")
+    behind = (
+        attempted.join(report.select("feed", ready.alias("_ready")), "feed")
+        .filter(F.col("_ready").isNull() | (F.col("run_date") > F.col("_ready")))
+        .groupBy("feed")
+        .agg(F.count(F.lit(1)).alias("run_dates_behind"))
+    )
+    return report.join(behind, "feed", "left").select(
+        "feed",
+        "last_landed_run_date",
+        "last_complete_fetch_run_date",
+        "last_attempted_run_date",
+        F.coalesce(F.col("run_dates_behind"), F.lit(0)).alias("run_dates_behind"),
+    )
+
+
+def page_retry_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per shard and run date: pages asked for, pages asked for more than once, responses and failures.
+
+    Exact copies of a response count once; a failed response is a non-200
+    or missing status.
+    """
+    pages = sources(spark, sf_dir).directory_pages
+    responses = pages.groupBy("feed", "run_date", "fetch_id", "page", "fetched_at").agg(
+        F.max(F.coalesce(F.col("status") != 200, F.lit(True)).cast("int")).alias("failed")
+    )
+    per_page = responses.groupBy("feed", "run_date", "page").agg(
+        F.count(F.lit(1)).alias("tries"), F.sum("failed").alias("failed")
+    )
+    return per_page.groupBy("feed", "run_date").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count(F.when(F.col("tries") > 1, 1)).alias("pages_retried"),
+        F.sum("tries").cast("long").alias("responses"),
+        F.sum("failed").cast("long").alias("failed_responses"),
+        F.max("tries").cast("long").alias("max_tries"),
+    )

@@ -11,6 +11,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,14 @@ def _count_while(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _observed_rows(obs: Observation) -> int:
+    """Rows seen by an observation; a write of no rows reports no metrics at all."""
+    try:
+        return obs.get.get("rows", 0)
+    except Py4JJavaError:
+        return 0
+
+
 def landing_fetch_ids(tables: SourceTables, pages: DataFrame) -> DataFrame:
     """Per (feed, run_date): the largest fetch attempt id that has pages."""
     with_pages = pages.select(F.col("fetch_id").alias("run_id")).distinct()
@@ -90,7 +99,7 @@ def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None) ->
     )
     lines, obs = _count_while(lines, "landed")
     land_lines(lines, lake.landing)
-    log.info("records landed: %s", obs.get.get("rows"))
+    log.info("records landed: %s", _observed_rows(obs))
     for row in status.filter(~F.col("succeeded")).limit(1000).collect():
         log.warning("fetch of %s for %s failed: %s at page %s", row.feed, row.run_date, row.problem, row.bad_page)
     dates = pages.select("run_date").distinct()
@@ -130,7 +139,7 @@ def transform(spark: SparkSession, lake: Lake, lines: DataFrame, run_date: str,
             publish_table(spark, names.silver_db, names.rejected_table, lake.rejected, rejected_schema)
     silver, obs = _count_while(to_silver(rows, run_date, spec), "silver")
     write_snapshot(silver, lake.silver, spec.silver_partitions, lake.fmt)
-    log.info("silver rows for %s: %s", run_date, obs.get.get("rows"))
+    log.info("silver rows for %s: %s", run_date, _observed_rows(obs))
     if publish:
         publish_table(spark, names.silver_db, names.silver_table, lake.silver, spec.silver_schema,
                       spec.silver_partitions, lake.fmt)
@@ -143,7 +152,7 @@ def aggregate(spark: SparkSession, lake: Lake, names: LayerNames, publish: bool
     silver = read_snapshot(spark, lake.silver, spec.silver_schema, spec.silver_partitions, lake.fmt)
     gold, obs = _count_while(count_by_type_location(silver, spec), "gold")
     write_snapshot(gold, lake.gold, spec.gold_partitions, lake.fmt)
-    log.info("groups: %s", obs.get.get("rows"))
+    log.info("groups: %s", _observed_rows(obs))
     stored = read_snapshot(spark, lake.gold, spec.gold_schema, spec.gold_partitions, lake.fmt)
     for row in preview_rows(stored, 5, spec).collect():
         log.info("gold preview %s", row.asDict())

@@ -102,6 +102,8 @@ class PagedFetchIncomplete(RuntimeError):
 def scan_paged_api(spark: SparkSession, templates: dict[str, str], wave_pages: int = 64,
                    max_pages: int = 999, pages_per_partition: int = 8) -> DataFrame:
     """All responses of every source up to its first empty page."""
+    if not templates:
+        return spark.createDataFrame([], RESPONSE_SCHEMA)
     ship_package(spark)
     spark.dataSource.register(PagedApiSource)
     store = new_run_dir(spark, "paged-api")
