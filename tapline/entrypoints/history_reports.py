@@ -15,7 +15,12 @@ DIRECTORY_SCHEMA = ", ".join(f"`{c}` string" for c in BREWERIES.fields) + ", fir
 
 
 def _chosen(tables: SourceTables) -> DataFrame:
-    return hist.chosen_rows(current_scan(tables, None))
+    """Chosen rows of every run date, materialized once in the shared checkpoint folder.
+
+    The history reports read them twice (each date against the previous
+    one); the checkpoint keeps the scan, parse and deduplication to one pass.
+    """
+    return hist.chosen_rows(current_scan(tables, None)).checkpoint()
 
 
 def _steps(tables: SourceTables) -> DataFrame:

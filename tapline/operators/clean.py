@@ -46,8 +46,9 @@ def _order_key(spec: DatasetSpec) -> Column:
     return F.struct(*parts)
 
 
-def deduplicate(df: DataFrame, spec: DatasetSpec = BREWERIES, keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per non-NULL id (within ``keys``); every row with a NULL id is kept."""
+def deduplicate(df: DataFrame, spec: DatasetSpec = BREWERIES, keys: tuple[str, ...] = (),
+                keep_null_keys: bool = True) -> DataFrame:
+    """One row per non-NULL id (within ``keys``); every row with a NULL id is kept unless told otherwise."""
     group = [*keys, spec.key]
     row = F.struct(*[F.col(c) for c in spec.fields]).alias("_row")
     best = F.min_by(row, _order_key(spec)).alias("_best")
@@ -57,6 +58,8 @@ def deduplicate(df: DataFrame, spec: DatasetSpec = BREWERIES, keys: tuple[str, .
         .agg(best)
         .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in spec.fields])
     )
+    if not keep_null_keys:
+        return kept
     orphans = df.filter(F.col(spec.key).isNull()).select(*keys, *spec.fields)
     return kept.unionByName(orphans)
 

@@ -22,7 +22,8 @@ from tapline.spec import BREWERIES, DatasetSpec
 def chosen_rows(scan: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     """One normalized, deduplicated row per (run_date, non-NULL id)."""
     normalized = normalize(scan.select("run_date", *spec.fields), spec)
-    return deduplicate(normalized.filter(F.col(spec.key).isNotNull()), spec, keys=("run_date",))
+    return deduplicate(normalized.filter(F.col(spec.key).isNotNull()), spec, keys=("run_date",),
+                       keep_null_keys=False)
 
 
 def date_steps(dates: DataFrame) -> DataFrame:

@@ -20,10 +20,16 @@ LANDING_KEYS = ("run_date", "feed", "fetch_id", "landed_at")
 
 
 def current_landing_keys(lines: DataFrame) -> DataFrame:
-    """One row per (run_date, feed): the fetch_id and landed_at of its current landing."""
+    """One row per (run_date, feed): the fetch_id and landed_at of its current landing.
+
+    The distinct landings come first (a hash aggregate that leaves a handful
+    of rows per task); only those few rows are ordered to pick the latest.
+    """
     latest = F.max(F.struct(F.col("landed_at"), F.col("fetch_id"))).alias("latest")
     return (
-        lines.groupBy("run_date", "feed")
+        lines.select(*LANDING_KEYS)
+        .distinct()
+        .groupBy("run_date", "feed")
         .agg(latest)
         .select("run_date", "feed", F.col("latest.fetch_id").alias("fetch_id"),
                 F.col("latest.landed_at").alias("landed_at"))
