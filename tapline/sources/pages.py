@@ -6,8 +6,9 @@ exactly. The final response of a page is its latest one; its label says
 whether it is a non-empty JSON array (``ok``), the end marker ``[]``
 (``empty``) or anything else (``failed``).
 
-All page-level steps aggregate on fine keys (fetch and page), so the only
-rows that move with their bodies are the final responses.
+Labels and element counts are computed where the responses are read, so
+choosing final responses shuffles only small metadata. Bodies move once,
+and only for the ok pages whose records are actually needed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from tapline.functions.json_text import is_single_json_value
 from tapline.operators.sequence import exclusive_offsets
 
-PAGE_COLUMNS = ("fetch_id", "feed", "run_date", "attempt", "page", "url", "status", "body", "fetched_at")
+PAGE_COLUMNS = ("fetch_id", "feed", "run_date", "attempt", "page", "url", "status", "fetched_at")
+RESPONSE_KEYS = ["fetch_id", "page", "fetched_at"]
 
 
 def array_length(body: Column) -> Column:
@@ -27,31 +29,52 @@ def array_length(body: Column) -> Column:
     return F.when(is_array, F.json_array_length(body))
 
 
-def page_label(status: Column, body: Column) -> Column:
-    n = array_length(body)
+def label_of(status: Column, n_elements: Column) -> Column:
+    """'ok' for a 200 non-empty array, 'empty' for a 200 ``[]``, else 'failed'."""
     ok200 = F.coalesce(status == 200, F.lit(False))
     return (
-        F.when(ok200 & (n >= 1), F.lit("ok"))
-        .when(ok200 & (n == 0), F.lit("empty"))
+        F.when(ok200 & (n_elements >= 1), F.lit("ok"))
+        .when(ok200 & (n_elements == 0), F.lit("empty"))
         .otherwise(F.lit("failed"))
     )
 
 
+def page_label(status: Column, body: Column) -> Column:
+    return label_of(status, array_length(body))
+
+
+def labelled_responses(pages: DataFrame) -> DataFrame:
+    """Every response's metadata with its label and element count; the body stays behind."""
+    counted = pages.select(*PAGE_COLUMNS, array_length(F.col("body")).cast("int").alias("_n"))
+    label = label_of(F.col("status"), F.col("_n"))
+    return counted.select(
+        *PAGE_COLUMNS,
+        label.alias("label"),
+        F.when(label != "failed", F.col("_n")).alias("n_elements"),
+    )
+
+
 def final_responses(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest response per key (ties broken by fetch_id), with its label and tries."""
+    """Latest response per key (ties broken by fetch_id), with its label and tries; no body."""
+    labelled = labelled_responses(pages)
+    fields = [*PAGE_COLUMNS, "label", "n_elements"]
     latest = F.max_by(
-        F.struct(*[F.col(c) for c in PAGE_COLUMNS]),
+        F.struct(*[F.col(c) for c in fields]),
         F.struct(F.col("fetched_at"), F.col("fetch_id")),
     ).alias("final")
-    grouped = pages.groupBy(*keys).agg(latest, F.count_distinct("fetched_at").alias("tries"))
-    final = grouped.select(
-        *[F.col(f"final.{c}").alias(c) for c in PAGE_COLUMNS], F.col("tries").cast("int").alias("tries")
-    )
-    n = array_length(F.col("body"))
-    label = page_label(F.col("status"), F.col("body"))
-    return final.withColumn("label", label).withColumn(
-        "n_elements", F.when(F.col("label") != "failed", n).cast("int")
+    grouped = labelled.groupBy(*keys).agg(latest, F.count_distinct("fetched_at").alias("tries"))
+    return grouped.select(*[F.col(f"final.{c}").alias(c) for c in fields], F.col("tries").cast("int").alias("tries"))
+
+
+def with_bodies(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` responses with their bodies; exact copies of a response count once."""
+    bodies = (
+        pages.select(*RESPONSE_KEYS, "body")
+        .join(chosen.select(*RESPONSE_KEYS).distinct(), RESPONSE_KEYS, "left_semi")
+        .groupBy(*RESPONSE_KEYS)
+        .agg(F.max("body").alias("body"))
     )
+    return chosen.join(bodies, RESPONSE_KEYS)
 
 
 def status_report(pages: DataFrame) -> DataFrame:
@@ -148,7 +171,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     usable = final.join(ends, "fetch_id").filter(
         (F.col("label") == "ok") & (F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
     )
-    return _explode_elements(usable, ["fetch_id", "feed", "run_date", "page"]).select(
+    return _explode_elements(with_bodies(pages, usable), ["fetch_id", "feed", "run_date", "page"]).select(
         "fetch_id", "feed", "run_date", "page", "position", "record"
     )
 
@@ -209,7 +232,8 @@ def resumed_records(pages: DataFrame, combined: tuple[DataFrame, DataFrame] | No
     offsets = exclusive_offsets(
         usable.select(*keys, "page", "n_elements"), keys, "page", "n_elements", out_col="page_offset"
     ).drop("n_elements")
-    numbered = usable.select(*keys, "page", "body").join(offsets, [*keys, "page"])
+    chosen = usable.select(*keys, "page", "fetch_id", "fetched_at")
+    numbered = with_bodies(pages, chosen).join(offsets, [*keys, "page"])
     return _explode_elements(numbered, [*keys, "page", "page_offset"]).select(
         *keys,
         (F.col("page_offset") + F.col("position")).cast("long").alias("line_no"),
