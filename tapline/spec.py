@@ -1,7 +1,7 @@
 """Dataset specification of the brewery directory.
 
 A record of the paged API is a flat JSON object. Its declared keys, in the
-order the API emits them, are the contract between every layer.
+order the API emits them, are shared by every layer.
 """
 
 from __future__ import annotations
