@@ -35,22 +35,30 @@ def read_directory(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], DIRECTORY_SCHEMA)
 
 
-def merge_into_directory(spark: SparkSession, root: str, incoming: DataFrame) -> str:
-    """Merge directory rows into the stored table; each merge writes the next version folder.
+MERGED_SCHEMA = "run_date date, version long"
 
-    Returns the folder of the new version. Versions are never rewritten in
-    place, so a reader of the previous version is never disturbed.
+
+def merge_into_directory(spark: SparkSession, root: str, chosen: DataFrame) -> str:
+    """Upsert the chosen rows of every run date not merged yet into the stored directory.
+
+    Each merge writes the next version folder from the previous version and
+    the new dates' rows, and records which run dates it merged; versions are
+    never rewritten in place. Returns the folder of the current version.
     """
-    pointer = f"{root}/_current"
+    log_path = f"{root}/_merged"
     try:
-        version = spark.read.schema("version long").parquet(pointer).agg(F.max("version")).first()[0] or 0
+        merged = spark.read.schema(MERGED_SCHEMA).parquet(log_path)
     except AnalysisException:
-        version = 0
-    stored = read_directory(spark, f"{root}/v{version}")
-    merged = hist.merge_directory(stored, incoming)
+        merged = spark.createDataFrame([], MERGED_SCHEMA)
+    version = merged.agg(F.max("version")).first()[0] or 0
+    pending = chosen.select("run_date").distinct().join(merged, "run_date", "left_anti")
+    dates = [r.run_date for r in pending.collect()]
+    if not dates:
+        return f"{root}/v{version}"
+    incoming = hist.directory_rows(chosen.filter(F.col("run_date").isin(dates)))
     target = f"{root}/v{version + 1}"
-    merged.write.mode("overwrite").parquet(target)
-    spark.sql(f"SELECT CAST({version + 1} AS BIGINT) AS version").write.mode("append").parquet(pointer)
+    hist.merge_directory(read_directory(spark, f"{root}/v{version}"), incoming).write.mode("overwrite").parquet(target)
+    spark.createDataFrame([(d, version + 1) for d in dates], MERGED_SCHEMA).write.mode("append").parquet(log_path)
     return target
 
 
@@ -58,7 +66,7 @@ def latest_directory_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current directory: every id ever seen with its latest row and first/last run dates."""
     tables = sources(spark, sf_dir)
     lake = fresh_lake(spark, "directory")
-    target = merge_into_directory(spark, lake.path("directory"), hist.directory_rows(_chosen(tables)))
+    target = merge_into_directory(spark, lake.path("directory"), _chosen(tables))
     latest = latest_landed_date(tables)
     return read_directory(spark, target).withColumn(
         "present", F.col("last_seen") == F.lit(latest).cast("date")

@@ -22,6 +22,7 @@ from tapline.operators.clean import REASONS, clean
 from tapline.operators.transform import to_silver
 from tapline.plans.catalog import publish_table
 from tapline.plans.lake import (
+    LANDED_SCHEMA,
     Lake,
     land_lines,
     read_landed,
@@ -53,6 +54,7 @@ class LayerNames:
     silver_table: str = "breweries"
     gold_table: str = "breweries_by_type_location"
     rejected_table: str = "breweries_rejected"
+    landed_table: str = "landed_lines"
 
 
 def _count_while(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -78,17 +80,22 @@ def landing_fetch_ids(tables: SourceTables, pages: DataFrame) -> DataFrame:
     )
 
 
-def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None) -> tuple[DataFrame, DataFrame]:
+def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None,
+            names: LayerNames | None = None, combined: tuple[DataFrame, DataFrame] | None = None
+            ) -> tuple[DataFrame, DataFrame]:
     """Validate the pages of each (feed, run_date) and land the complete ones.
 
     Returns (status per feed and run date, landed lines of those run dates
-    as read back). A failed shard lands nothing and keeps any bronze it had.
+    as read back). A failed shard lands nothing and keeps any bronze it had;
+    each failure is logged with its first failed or missing page. The landed
+    lines are published as a table partitioned by run date and shard.
     """
     spark = tables.spark
+    names = names or LayerNames()
     pages = tables.directory_pages
     if run_dates is not None:
         pages = pages.filter(F.col("run_date").isin([F.lit(d).cast("date") for d in run_dates]))
-    combined = combined_fetch_status(pages)
+    combined = combined or combined_fetch_status(pages)
     final, status = combined
     records = resumed_records(pages, combined)
     landed_at = final.groupBy("feed", "run_date").agg(F.max("fetched_at").alias("landed_at"))
@@ -97,11 +104,22 @@ def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None) ->
         .join(landed_at, ["feed", "run_date"])
         .select("run_date", "feed", "fetch_id", "line_no", "record", "landed_at")
     )
-    lines, obs = _count_while(lines, "landed")
     land_lines(lines, lake.landing)
-    log.info("records landed: %s", _observed_rows(obs))
-    for row in status.filter(~F.col("succeeded")).limit(1000).collect():
+    # Records per shard come from the page metadata: the ok pages below each end page.
+    fetched = (
+        final.join(status.filter("succeeded").select("feed", "run_date", "end_page"), ["feed", "run_date"])
+        .filter(F.col("page") < F.col("end_page"))
+        .groupBy("feed", "run_date")
+        .agg(F.sum("n_elements").alias("records"))
+    )
+    for row in fetched.orderBy("run_date", "feed").collect():
+        log.info("records fetched for %s on %s: %s", row.feed, row.run_date, row.records)
+    for row in status.filter(~F.col("succeeded")).orderBy("run_date", "feed").collect():
         log.warning("fetch of %s for %s failed: %s at page %s", row.feed, row.run_date, row.problem, row.bad_page)
+    landed_schema = T.StructType([LANDED_SCHEMA[c] for c in ("fetch_id", "line_no", "record", "landed_at",
+                                                             "run_date", "feed")])
+    publish_table(spark, names.bronze_db, names.landed_table, lake.landing, landed_schema, ("run_date", "feed"),
+                  fmt="json")
     dates = pages.select("run_date").distinct()
     landed = read_landed(spark, lake.landing).join(dates, "run_date", "left_semi")
     return status, landed
@@ -109,7 +127,9 @@ def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None) ->
 
 def publish_bronze(spark: SparkSession, lake: Lake, lines: DataFrame, names: LayerNames) -> str:
     """Store the raw records of the current landings as the bronze layer table."""
+    lines, obs = _count_while(lines, "bronze")
     write_raw_records(lines, lake.bronze)
+    log.info("bronze lines: %s", _observed_rows(obs))
     return publish_table(spark, names.bronze_db, names.bronze_table, lake.bronze, lake.spec.text_schema,
                          (), fmt="json")
 
@@ -162,7 +182,7 @@ def aggregate(spark: SparkSession, lake: Lake, names: LayerNames, publish: bool
     return stored
 
 
-def check_fetches(tables: SourceTables, pages: DataFrame, run_date: str) -> DataFrame:
+def check_fetches(tables: SourceTables, pages: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame]:
     """Fail, naming the shards, unless every shard fetched on ``run_date`` is complete."""
     combined = combined_fetch_status(pages)
     _, status = combined
@@ -171,7 +191,7 @@ def check_fetches(tables: SourceTables, pages: DataFrame, run_date: str) -> Data
     names = [r.feed for r in bad.orderBy("feed").limit(100).collect()]
     if names:
         raise FetchIncomplete(f"no complete fetch for {run_date}: {', '.join(names)}")
-    return status
+    return combined
 
 
 def refresh(tables: SourceTables, lake: Lake, run_date: str, names: LayerNames | None = None,
@@ -185,8 +205,8 @@ def refresh(tables: SourceTables, lake: Lake, run_date: str, names: LayerNames |
     names = names or LayerNames()
     pages = tables.directory_pages.filter(F.col("run_date") == F.lit(run_date).cast("date"))
     if pages.limit(1).count() > 0:
-        check_fetches(tables, pages, run_date)
-        _, landed = extract(tables, lake, [run_date])
+        combined = check_fetches(tables, pages, run_date)
+        _, landed = extract(tables, lake, [run_date], names, combined=combined)
         lines = landed
     else:
         lines = tables.bronze_lines_of(run_date)

@@ -162,3 +162,17 @@ def test_entity_clusters_link_phones_and_addresses(spark):
     df = spark.createDataFrame(rows, "id string, phone string, address_1 string, postal_code string, country string")
     got = {r.id: (r.cluster_id, r.cluster_size) for r in entity_clusters(df).collect()}
     assert got == {"b1": ("b1", 3), "b2": ("b1", 3), "b3": ("b1", 3)}
+
+
+def test_stored_directory_merges_only_new_run_dates(spark, run_dir):
+    from tapline.entrypoints.history_reports import merge_into_directory, read_directory
+
+    chosen = frame(spark, random_chosen(9))
+    root = run_dir("directory")
+    first = merge_into_directory(spark, root, chosen.filter(F.col("run_date") <= DATES[2]))
+    second = merge_into_directory(spark, root, chosen)
+    again = merge_into_directory(spark, root, chosen)
+    assert first.endswith("/v1") and second.endswith("/v2") and again == second
+    empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in FIELDS) + ", first_seen date, last_seen date")
+    whole = hist.merge_directory(empty, hist.directory_rows(chosen))
+    assert sorted(read_directory(spark, second).collect(), key=str) == sorted(whole.collect(), key=str)
