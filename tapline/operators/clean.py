@@ -1,7 +1,8 @@
 """Cleaning between bronze and silver: normalize, deduplicate, validate, fill.
 
 Deduplication keeps, per id, the most complete row with a deterministic
-tie-break. It is an aggregate (``min`` over an ordering struct), not a
+tie-break. It is an aggregate (``min`` over an ordering struct that holds
+the row's values), not a
 window, so all copies of one id are combined map-side before the shuffle:
 a group of copies as large as a third of the data still costs one small
 partial buffer per task.
@@ -42,7 +43,10 @@ def _order_key(spec: DatasetSpec) -> Column:
     Each column sorts as (is NULL, value): values in binary order, NULL last.
     """
     parts = [(-completeness(spec)).alias("_rank")]
-    parts += [F.struct(F.col(c).isNull(), F.col(c)).alias(f"_k{i}") for i, c in enumerate(spec.fields)]
+    parts += [
+        F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(f"_k{i}")
+        for i, c in enumerate(spec.fields)
+    ]
     return F.struct(*parts)
 
 
@@ -50,13 +54,13 @@ def deduplicate(df: DataFrame, spec: DatasetSpec = BREWERIES, keys: tuple[str, .
                 keep_null_keys: bool = True) -> DataFrame:
     """One row per non-NULL id (within ``keys``); every row with a NULL id is kept unless told otherwise."""
     group = [*keys, spec.key]
-    row = F.struct(*[F.col(c) for c in spec.fields]).alias("_row")
-    best = F.min_by(row, _order_key(spec)).alias("_best")
+    # The ordering struct carries every value, so its minimum is the kept row.
+    best = F.min(_order_key(spec)).alias("_best")
     kept = (
         df.filter(F.col(spec.key).isNotNull())
         .groupBy(*group)
         .agg(best)
-        .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in spec.fields])
+        .select(*keys, *[F.col(f"_best._k{i}.value").alias(c) for i, c in enumerate(spec.fields)])
     )
     if not keep_null_keys:
         return kept

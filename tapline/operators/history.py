@@ -186,8 +186,8 @@ def merge_directory(stored: DataFrame, incoming: DataFrame, spec: DatasetSpec =
         incoming.select(*spec.fields, "first_seen", "last_seen")
     )
     merged = both.groupBy(spec.key).agg(
-        F.max_by(row, F.struct(F.col("last_seen"), row)).alias("_row"),
+        F.max(F.struct(F.col("last_seen"), row.alias("row"))).alias("_latest"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    return merged.select(*[F.col(f"_row.{c}").alias(c) for c in spec.fields], "first_seen", "last_seen")
+    return merged.select(*[F.col(f"_latest.row.{c}").alias(c) for c in spec.fields], "first_seen", "last_seen")
