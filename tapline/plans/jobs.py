@@ -36,6 +36,8 @@ from tapline.sources.tables import SourceTables
 
 log = logging.getLogger("tapline")
 
+# Most shard lines written to the log per job; totals cover every shard.
+LOGGED_SHARDS = 1000
 REJECTED_SCHEMA_EXTRA = T.StructField("reasons", T.ArrayType(T.StringType()), True)
 
 
@@ -112,9 +114,13 @@ def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None,
         .groupBy("feed", "run_date")
         .agg(F.sum("n_elements").alias("records"))
     )
-    for row in fetched.orderBy("run_date", "feed").collect():
+    # Per-shard log lines are capped; the totals always cover every shard.
+    totals = fetched.agg(F.count(F.lit(1)).alias("shards"), F.sum("records").alias("records")).first()
+    log.info("records fetched: %s from %s complete shards and run dates", totals.records, totals.shards)
+    for row in fetched.orderBy("run_date", "feed").limit(LOGGED_SHARDS).collect():
         log.info("records fetched for %s on %s: %s", row.feed, row.run_date, row.records)
-    for row in status.filter(~F.col("succeeded")).orderBy("run_date", "feed").collect():
+    failed = status.filter(~F.col("succeeded"))
+    for row in failed.orderBy("run_date", "feed").limit(LOGGED_SHARDS).collect():
         log.warning("fetch of %s for %s failed: %s at page %s", row.feed, row.run_date, row.problem, row.bad_page)
     landed_schema = T.StructType([LANDED_SCHEMA[c] for c in ("fetch_id", "line_no", "record", "landed_at",
                                                              "run_date", "feed")])
