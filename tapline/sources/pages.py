@@ -55,7 +55,10 @@ def labelled_responses(pages: DataFrame) -> DataFrame:
 
 
 def final_responses(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest response per key (ties broken by fetch_id), with its label and tries; no body."""
+    """Latest response per key (ties broken by fetch_id), with its label and tries; no body.
+
+    The result is materialized (checkpointed) when called.
+    """
     labelled = labelled_responses(pages)
     fields = [*PAGE_COLUMNS, "label", "n_elements"]
     latest = F.max_by(
@@ -63,7 +66,10 @@ def final_responses(pages: DataFrame, keys: list[str]) -> DataFrame:
         F.struct(F.col("fetched_at"), F.col("fetch_id")),
     ).alias("final")
     grouped = labelled.groupBy(*keys).agg(latest, F.count_distinct("fetched_at").alias("tries"))
-    return grouped.select(*[F.col(f"final.{c}").alias(c) for c in fields], F.col("tries").cast("int").alias("tries"))
+    final = grouped.select(*[F.col(f"final.{c}").alias(c) for c in fields], F.col("tries").cast("int").alias("tries"))
+    # One small row per page, read by several steps: keep it in the shared
+    # checkpoint folder so the bodies are read and parsed only once.
+    return final.checkpoint()
 
 
 def with_bodies(pages: DataFrame, chosen: DataFrame) -> DataFrame:
