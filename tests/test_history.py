@@ -176,3 +176,14 @@ def test_stored_directory_merges_only_new_run_dates(spark, run_dir):
     empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in FIELDS) + ", first_seen date, last_seen date")
     whole = hist.merge_directory(empty, hist.directory_rows(chosen))
     assert sorted(read_directory(spark, second).collect(), key=str) == sorted(whole.collect(), key=str)
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # A chain id000 - k0 - id001 - k1 - ... made up for the test, listed in reverse.
+    edges = []
+    for i in range(200):
+        edges.append((f"id{i:03d}", f"k{i}"))
+        edges.append((f"id{i + 1:03d}", f"k{i}"))
+    df = spark.createDataFrame(list(reversed(edges)), "id string, key string")
+    labels = {r.label for r in connected_components(df).collect()}
+    assert labels == {"id000"}
