@@ -38,7 +38,7 @@ def current_landing_keys(lines: DataFrame) -> DataFrame:
 
 def current_landing(lines: DataFrame) -> DataFrame:
     """Every line of the current landing of each (run_date, feed), unchanged."""
-    return lines.join(current_landing_keys(lines), list(LANDING_KEYS), "left_semi")
+    return lines.join(current_landing_keys(lines), list(LANDING_KEYS), "left_semi").select(*lines.columns)
 
 
 def landing_report(lines: DataFrame) -> DataFrame:
