@@ -9,6 +9,8 @@ invalid or longer.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,3 +40,30 @@ def declared_fields(text: Column, schema: T.StructType) -> Column:
     """
     parsed = F.from_json(text, schema)
     return F.when(is_json_object(text), parsed)
+
+
+# A JSON number (RFC 8259 grammar).
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def number_as_written(text: Column, key: str, parsed: Column) -> Column:
+    """The value of ``key`` with a JSON number kept exactly as written.
+
+    Spark's JSON functions print numbers in their shortest form (``45.50``
+    becomes ``45.5``). When ``parsed`` is such a number and ``"key":``
+    occurs exactly once in the line (inside strings the quotes are escaped,
+    so only keys can match), the literal number after it is used instead,
+    provided it denotes the same double. Anything else keeps Spark's text.
+    """
+    key_pattern = r'"' + re.escape(key) + r'"\s*:'
+    # Cheap tests first: a quoted value right after the key is text already.
+    quoted = text.contains(f'"{key}":"')
+    candidate = (
+        parsed.isNotNull()
+        & ~quoted
+        & parsed.rlike("^" + JSON_NUMBER + "$")
+        & (F.regexp_count(text, F.lit(key_pattern)) == 1)
+    )
+    written = F.regexp_extract(text, key_pattern + r"\s*(" + JSON_NUMBER + r")\s*[,}]", 1)
+    same_number = (written != F.lit("")) & (written.try_cast("double") == parsed.try_cast("double"))
+    return F.when(candidate, F.when(same_number, written).otherwise(parsed)).otherwise(parsed)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapline.functions.json_text import is_blank, is_json_object, is_single_json_value
+from tapline.functions.json_text import is_blank, is_json_object, is_single_json_value, number_as_written
 from tapline.spec import BREWERIES, DatasetSpec
 
 LANDING_KEYS = ("run_date", "feed", "fetch_id", "landed_at")
@@ -77,14 +77,24 @@ def scan_with_shape(lines: DataFrame, spec: DatasetSpec = BREWERIES, keep: tuple
         *keep,
         is_json_object(record).alias("is_object"),
         F.from_json(record, spec.text_schema).alias("_fields"),
+        record.alias("_record"),
     )
     fields = F.when(F.col("is_object"), F.col("_fields"))
+    # Coordinates may arrive as bare JSON numbers, whose text Spark would
+    # reprint in shortest form; for them the number text is kept as written.
+
+    def value(c: str) -> Column:
+        plain = fields.getField(c)
+        if c not in spec.coordinate_names:
+            return plain
+        return number_as_written(F.col("_record"), c, plain)
+
     return parsed.select(
         "run_date",
         "feed",
         "line_no",
         *keep,
-        *[fields.getField(c).alias(c) for c in spec.fields],
+        *[value(c).alias(c) for c in spec.fields],
         "is_object",
     )
 

@@ -82,3 +82,17 @@ def test_undeclared_keys(spark):
         ("2026-01-03", "message"): (1, 0.5),
     }
     assert lines.filter(F.col("run_date") == "2026-01-02").count() == 2
+
+
+def test_coordinate_numbers_keep_their_text(spark):
+    # Records made up for the test: coordinates as bare JSON numbers in several spellings.
+    lines = lines_frame(spark, [
+        ("2026-01-05", "s", 1, 1, '{"id":"a","latitude":45.50,"longitude":1.425e1}', "2026-01-05 01:00:00"),
+        ("2026-01-05", "s", 1, 2, '{"id":"b","latitude":"45.50","longitude":-0.0}', "2026-01-05 01:00:00"),
+        ("2026-01-05", "s", 1, 3, '{"id":"c","name":"x \\"latitude\\": 9","latitude":9.10}', "2026-01-05 01:00:00"),
+        ("2026-01-05", "s", 1, 4, '{"id":"d","social":{"latitude":1.50},"latitude":1.5}', "2026-01-05 01:00:00"),
+        ("2026-01-05", "s", 1, 5, '{"id":"e","latitude":1E+2 ,"longitude":12}', "2026-01-05 01:00:00"),
+    ])
+    got = {r.id: (r.latitude, r.longitude) for r in json_scan(lines).collect()}
+    assert got == {"a": ("45.50", "1.425e1"), "b": ("45.50", "-0.0"), "c": ("9.10", None), "d": ("1.5", None),
+                   "e": ("1E+2", "12")}
