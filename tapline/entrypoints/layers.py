@@ -274,3 +274,46 @@ def sql_over_layers(spark: SparkSession, sf_dir: str, text: str | None = None) -
 
 
 
+
+
+def gold_history_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per run date after the first: the type-and-location groups whose count moved since the previous run date.
+
+    Built from the backfilled gold history; a group missing on one side counts
+    as 0 there, and NULL keys match NULL keys.
+    """
+    from tapline.operators.history import date_steps
+
+    tables = sources(spark, sf_dir)
+    keys = ["brewery_type", "country", "state"]
+    # Stored gold may hold two rows of one key (an empty and a NULL type both
+    # read back as NULL); they are one group here.
+    gold = (
+        jobs.backfill(tables, fresh_lake(spark, "gold-diff"))
+        .groupBy("run_date", *keys)
+        .agg(F.sum("brewery_count").alias("brewery_count"))
+    )
+    steps = date_steps(tables.bronze_lines.select("run_date"))
+    shifted = (
+        gold.join(steps.select("run_date", "next_date"), "run_date")
+        .filter(F.col("next_date").isNotNull())
+        .select(
+            F.col("next_date").alias("p_run_date"),
+            *[F.col(k).alias(f"p_{k}") for k in keys],
+            F.col("brewery_count").alias("previous_count"),
+        )
+    )
+    current = gold.select("run_date", *keys, F.col("brewery_count").alias("current_count"))
+    on = [F.col("run_date") == F.col("p_run_date")] + [F.col(k).eqNullSafe(F.col(f"p_{k}")) for k in keys]
+    paired = current.join(shifted, on, "full_outer").select(
+        F.coalesce(F.col("run_date"), F.col("p_run_date")).alias("run_date"),
+        *[F.when(F.col("run_date").isNotNull(), F.col(k)).otherwise(F.col(f"p_{k}")).alias(k) for k in keys],
+        F.coalesce(F.col("previous_count"), F.lit(0)).cast("long").alias("previous_count"),
+        F.coalesce(F.col("current_count"), F.lit(0)).cast("long").alias("current_count"),
+    )
+    has_previous = steps.filter(F.col("prev_date").isNotNull()).select("run_date")
+    return (
+        paired.join(has_previous, "run_date", "left_semi")
+        .withColumn("change", F.col("current_count") - F.col("previous_count"))
+        .filter(F.col("change") != 0)
+    )
