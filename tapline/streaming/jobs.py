@@ -27,7 +27,7 @@ from tapline.plans.lake import LANDED_COLUMNS, LANDED_SCHEMA, land_lines
 from tapline.sources.bronze import LANDING_KEYS, scan_with_shape
 from tapline.sources.pages import combined_fetch_status, fetch_verdicts, resumed_records, status_report
 from tapline.spec import BREWERIES, DatasetSpec
-from tapline.streaming.versions import read_latest, store_batch, write_version
+from tapline.streaming.versions import read_latest, read_stored, store_batch, write_version
 
 PAGE_SCHEMA = (
     "fetch_id bigint, feed string, run_date date, attempt int, page int, url string, status int, "
@@ -56,29 +56,30 @@ def process_bronze_batch(batch: DataFrame, batch_id: int, store: str, spec: Data
     lines = batch.select(*LANDED_COLUMNS)
     store_batch(lines.select(*LANDING_KEYS).distinct(), f"{store}/landings", batch_id)
     typed = scan_with_shape(lines, spec, keep=("fetch_id", "landed_at")).drop("is_object")
-    store_batch(typed, f"{store}/typed", batch_id, ("run_date",))
+    store_batch(typed, f"{store}/typed", batch_id)
 
-    registry = spark.read.schema(
-        "run_date date, feed string, fetch_id bigint, landed_at timestamp_ntz, batch long"
-    ).parquet(f"{store}/landings")
     touched = lines.select(*SHARD_KEYS).distinct()
     touched_dates = [r.run_date for r in touched.select("run_date").distinct().collect()]
+    registry = read_stored(
+        spark, f"{store}/landings", "feed string, fetch_id bigint, landed_at timestamp_ntz, run_date date, batch long",
+        touched_dates,
+    )
     current = (
-        registry.filter(F.col("run_date").isin(touched_dates))
-        .join(touched, SHARD_KEYS, "left_semi")
+        registry.join(touched, SHARD_KEYS, "left_semi")
         .groupBy(*SHARD_KEYS)
         .agg(F.max(F.struct("landed_at", "fetch_id")).alias("_cur"))
         .select(*SHARD_KEYS, F.col("_cur.fetch_id").alias("fetch_id"), F.col("_cur.landed_at").alias("landed_at"))
     )
     # Only shards whose current landing arrived in this batch change.
     changed = current.join(lines.select(*LANDING_KEYS).distinct(), list(LANDING_KEYS), "left_semi")
-    stored_typed = spark.read.schema(
+    stored_typed = read_stored(
+        spark, f"{store}/typed",
         f"line_no bigint, fetch_id bigint, landed_at timestamp_ntz, {_text_cols(spec)}, feed string, "
-        "batch long, run_date date"
-    ).parquet(f"{store}/typed")
+        "run_date date, batch long",
+        touched_dates,
+    )
     rows = (
-        stored_typed.filter(F.col("run_date").isin(touched_dates))
-        .join(changed, list(LANDING_KEYS), "left_semi")
+        stored_typed.join(changed, list(LANDING_KEYS), "left_semi")
         .select("run_date", "feed", "line_no", *spec.fields)
     )
     keys = changed.select(*SHARD_KEYS)
@@ -145,10 +146,9 @@ def streamed_directory(spark: SparkSession, store: str, spec: DatasetSpec = BREW
 def process_page_batch(batch: DataFrame, batch_id: int, store: str, landing: str | None = None) -> None:
     """Store one batch of responses; re-judge touched fetches and land completed shards."""
     spark = batch.sparkSession
-    store_batch(batch, f"{store}/responses", batch_id, ("run_date",))
+    store_batch(batch, f"{store}/responses", batch_id)
     touched_dates = [r.run_date for r in batch.select("run_date").distinct().collect()]
-    stored = spark.read.schema(f"{PAGE_SCHEMA}, batch long").parquet(f"{store}/responses").drop("batch")
-    in_dates = stored.filter(F.col("run_date").isin(touched_dates))
+    in_dates = read_stored(spark, f"{store}/responses", f"{PAGE_SCHEMA}, batch long", touched_dates).drop("batch")
 
     shards = batch.select("feed", "run_date").distinct()
     shard_pages = in_dates.join(shards, ["feed", "run_date"], "left_semi")

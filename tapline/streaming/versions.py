@@ -31,9 +31,25 @@ def read_latest(spark: SparkSession, root: str, key_cols: list[str], rows_schema
     return joined.drop("batch")
 
 
-def store_batch(batch: DataFrame, root: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
-    """Keep a micro-batch's input rows; a replayed batch replaces its own folder."""
-    writer = batch.write.mode("overwrite")
-    if partitions:
-        writer = writer.partitionBy(*partitions)
-    writer.parquet(f"{root}/batch={batch_id}")
+def store_batch(batch: DataFrame, root: str, batch_id: int, by: str = "run_date") -> None:
+    """Keep a micro-batch's input rows under ``<root>/<by>=<value>/batch=<id>``.
+
+    A replayed batch replaces exactly its own folders (dynamic overwrite), and
+    readers list only the values they need, so the cost of a micro-batch does
+    not grow with the number of batches before it.
+    """
+    (
+        batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(by, "batch")
+        .parquet(root)
+    )
+
+
+def read_stored(spark: SparkSession, root: str, schema: str, values: list, by: str = "run_date") -> DataFrame:
+    """Stored batch rows for the given values of ``by`` (listing only their folders)."""
+    if not values:
+        return spark.createDataFrame([], schema)
+    paths = [f"{root}/{by}={v.isoformat() if hasattr(v, 'isoformat') else v}" for v in values]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
