@@ -129,3 +129,24 @@ def page_retry_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("failed").cast("long").alias("failed_responses"),
         F.max("tries").cast("long").alias("max_tries"),
     )
+
+
+def short_page_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per completed shard and run date: pages before the last one that hold fewer records than a full page.
+
+    The page size is the ``per_page`` parameter of the request URL. Only the
+    last page before the end may legitimately be short; earlier short pages
+    hint at a source that truncated a response.
+    """
+    pages = sources(spark, sf_dir).directory_pages
+    final, status = pg.combined_fetch_status(pages)
+    size = F.regexp_extract(F.col("url"), r"[?&]per_page=([0-9]+)", 1).try_cast("int")
+    usable = final.join(status.filter("succeeded").select("feed", "run_date", "end_page"), ["feed", "run_date"])
+    before_last = usable.filter(F.col("page") < F.col("end_page") - 1)
+    short = F.col("n_elements") < size
+    return before_last.groupBy("feed", "run_date").agg(
+        F.count(F.lit(1)).alias("pages_before_last"),
+        F.count(F.when(short, 1)).alias("short_pages"),
+        F.min(F.when(short, F.col("page"))).alias("first_short_page"),
+        F.max(size).alias("page_size"),
+    )
