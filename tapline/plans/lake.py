@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapline.spec import BREWERIES, DatasetSpec
@@ -123,3 +125,27 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def write_raw_records(lines: DataFrame, path: str) -> None:
     """Replace the bronze layer folder with raw record text, one JSON line each."""
     lines.select("record").write.mode("overwrite").text(path)
+
+
+def replace_run_dates(df: DataFrame, root: str, run_dates: list) -> None:
+    """Replace the folder of each given run date under ``root`` with that date's rows.
+
+    The rows are materialized once and written in one job (dynamic partition
+    overwrite). A processed date that held rows before and has none now gets
+    an empty folder, which dynamic overwrite alone would leave untouched.
+    Other dates stay as they are.
+    """
+    spark = df.sparkSession
+    rows = df.checkpoint()
+    try:
+        stored = spark.read.schema(rows.schema).parquet(root)
+        existing = {r.run_date for r in stored.select("run_date").distinct().collect()}
+    except AnalysisException:
+        existing = set()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(root)
+    written = {r.run_date for r in rows.select("run_date").distinct().collect()}
+    empty = rows.limit(0).drop("run_date")
+    for day in run_dates:
+        if day in existing and day not in written:
+            text = day.isoformat() if hasattr(day, "isoformat") else str(day)
+            empty.write.mode("overwrite").parquet(f"{root}/run_date={text}")

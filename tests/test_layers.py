@@ -168,3 +168,21 @@ def test_read_snapshot_restores_declared_order(spark, lake):
     stored = read_snapshot(spark, lake.silver, BREWERIES.silver_schema, BREWERIES.silver_partitions)
     assert stored.columns == BREWERIES.silver_schema.fieldNames()
     assert json.dumps(stored.schema.jsonValue()) == json.dumps(BREWERIES.silver_schema.jsonValue())
+
+
+def test_replacing_run_dates_clears_dates_without_rows(spark, run_dir):
+    from tapline.plans.lake import replace_run_dates
+
+    root = run_dir("by-date")
+    schema = "run_date date, line_no bigint, reason string"
+    first = spark.createDataFrame([(dt_date(1), 1, "not_json"), (dt_date(2), 5, "not_object")], schema)
+    replace_run_dates(first, root, [dt_date(1), dt_date(2)])
+    replace_run_dates(spark.createDataFrame([], schema), root, [dt_date(1)])
+    stored = spark.read.schema("line_no bigint, reason string, run_date date").parquet(root)
+    assert [(r.run_date, r.line_no) for r in stored.collect()] == [(dt_date(2), 5)]
+
+
+def dt_date(day):
+    import datetime
+
+    return datetime.date(2026, 1, day)
