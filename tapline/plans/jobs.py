@@ -25,6 +25,7 @@ from tapline.plans.lake import (
     LANDED_SCHEMA,
     Lake,
     land_lines,
+    log_landings,
     read_landed,
     read_snapshot,
     write_raw_records,
@@ -107,6 +108,13 @@ def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None,
         .select("run_date", "feed", "fetch_id", "line_no", "record", "landed_at")
     )
     land_lines(lines, lake.landing)
+    landed_shards = (
+        status.filter("succeeded")
+        .select("feed", "run_date")
+        .join(landing_fetch_ids(tables, pages), ["feed", "run_date"])
+        .join(landed_at, ["feed", "run_date"])
+    )
+    log_landings(landed_shards, lake.path("landing_log"))
     # Records per shard come from the page metadata: the ok pages below each end page.
     fetched = (
         final.join(status.filter("succeeded").select("feed", "run_date", "end_page"), ["feed", "run_date"])
@@ -127,7 +135,7 @@ def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None,
     publish_table(spark, names.bronze_db, names.landed_table, lake.landing, landed_schema, ("run_date", "feed"),
                   fmt="json")
     dates = pages.select("run_date").distinct()
-    landed = read_landed(spark, lake.landing).join(dates, "run_date", "left_semi")
+    landed = read_landed(spark, lake.landing, lake.path("landing_log")).join(dates, "run_date", "left_semi")
     return status, landed
 
 

@@ -117,9 +117,34 @@ def land_lines(lines: DataFrame, path: str) -> None:
     )
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Landed lines in the shape of a landed bronze file line."""
-    return spark.read.schema(LANDED_SCHEMA).json(path).select(*LANDED_COLUMNS)
+LANDING_LOG_SCHEMA = "fetch_id bigint, landed_at timestamp_ntz, run_date date, feed string"
+
+
+def log_landings(landings: DataFrame, path: str) -> None:
+    """Record the current landing (fetch_id, landed_at) of each landed shard and run date.
+
+    One row per shard, replaced whenever the shard lands again, also when it
+    lands no records at all; readers keep only the logged landing's lines.
+    """
+    (
+        landings.select("fetch_id", "landed_at", "run_date", "feed")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date", "feed")
+        .parquet(path)
+    )
+
+
+def read_landed(spark: SparkSession, path: str, log_path: str | None = None) -> DataFrame:
+    """Landed lines in the shape of a landed bronze file line.
+
+    With a landing log, only the lines of each shard's logged landing are kept.
+    """
+    lines = spark.read.schema(LANDED_SCHEMA).json(path).select(*LANDED_COLUMNS)
+    if log_path is None:
+        return lines
+    log = spark.read.schema(LANDING_LOG_SCHEMA).parquet(log_path)
+    return lines.join(log, ["run_date", "feed", "fetch_id", "landed_at"], "left_semi")
 
 
 def write_raw_records(lines: DataFrame, path: str) -> None:

@@ -186,3 +186,24 @@ def dt_date(day):
     import datetime
 
     return datetime.date(2026, 1, day)
+
+
+def test_landing_log_hides_replaced_landings(spark, run_dir):
+    import datetime
+
+    from tapline.plans.lake import land_lines, log_landings, read_landed
+
+    root = run_dir("landing")
+    day, first, second = datetime.date(2026, 1, 9), datetime.datetime(2026, 1, 9, 3), datetime.datetime(2026, 1, 10, 3)
+    lines = spark.createDataFrame(
+        [(day, "s1", 1, 1, '{"id":"a"}', first), (day, "s2", 2, 1, '{"id":"b"}', first)],
+        "run_date date, feed string, fetch_id bigint, line_no bigint, record string, landed_at timestamp_ntz",
+    )
+    land_lines(lines, f"{root}/lines")
+    log_landings(lines.select("fetch_id", "landed_at", "run_date", "feed").distinct(), f"{root}/log")
+    # Shard s1 is fetched again and is now an empty source: nothing to land, but its log row moves on.
+    land_lines(lines.limit(0), f"{root}/lines")
+    log_landings(spark.createDataFrame([(3, second, day, "s1")], "fetch_id bigint, landed_at timestamp_ntz, "
+                                       "run_date date, feed string"), f"{root}/log")
+    kept = [(r.feed, r.fetch_id) for r in read_landed(spark, f"{root}/lines", f"{root}/log").collect()]
+    assert kept == [("s2", 2)]
