@@ -38,7 +38,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BASE = 0x9E3779B97F4A7C15
-_LETTER = mix(LOWER.astype(np.uint64) + np.uint64(1))
+_LETTER = mix(_BYTES.astype(np.uint64) + np.uint64(1))
 _powers: list[np.ndarray] = []
 
 
@@ -62,11 +62,12 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same for A-Z and a-z."""
+    def hashes(self, fold: bool = True) -> np.ndarray:
+        """A 64-bit hash of each word; with ``fold``, the same for A-Z and a-z."""
+        letter = _LETTER[LOWER] if fold else _LETTER
         powers, inverse = _power_tables(len(self.data) + 1)
         total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_LETTER[self.data] * powers[: len(self.data)], out=total[1:])
+        np.cumsum(letter[self.data] * powers[: len(self.data)], out=total[1:])
         return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
 
     def counts(self) -> np.ndarray:
@@ -96,6 +97,19 @@ def split_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> W
     return Words(data, starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, offsets))
 
 
+def lookup(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The position of each value in a sorted table of distinct values, or -1."""
+    if not len(table):
+        return np.full(len(values), -1)
+    likely = np.zeros(1 << 16, bool)
+    likely[(table >> np.uint64(48)).astype(np.int64)] = True
+    some = np.flatnonzero(likely[(values >> np.uint64(48)).astype(np.int64)])
+    at = np.minimum(np.searchsorted(table, values[some]), len(table) - 1)
+    found = np.full(len(values), -1)
+    found[some] = np.where(table[at] == values[some], at, -1)
+    return found
+
+
 def in_chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each take about ``limit`` bytes, or are one text."""
     for batch in batches:
