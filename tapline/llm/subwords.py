@@ -148,13 +148,13 @@ def encode_texts(documents: DataFrame, vocabulary: Pieces) -> DataFrame:
     fails only for texts which hold the space mark itself. Characters without
     a piece become one id per byte. Null and empty texts have no ids.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(Segmenter(vocabulary))
+    segmenter = Segmenter(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text"):
             texts = batch.column("text").cast(pa.large_string()).fill_null("")
-            ids, counts = shared.value.encode(texts)
-            same = pc.equal(shared.value.decode(ids, counts), texts)
+            ids, counts = segmenter.encode(texts)
+            same = pc.equal(segmenter.decode(ids, counts), texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), ragged(ids, counts), same],
                 names=["doc_id", "n_tokens", "token_ids", "restored"],
@@ -166,13 +166,13 @@ def encode_texts(documents: DataFrame, vocabulary: Pieces) -> DataFrame:
 
 def decode_texts(encoded: DataFrame, vocabulary: Pieces) -> DataFrame:
     """``doc_id, text`` for every row of ``encoded(doc_id, token_ids)``; null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(Segmenter(vocabulary))
+    segmenter = Segmenter(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("token_ids")
             counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            texts = shared.value.decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
+            texts = segmenter.decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts.cast(pa.string())], names=["doc_id", "text"])
 
     return encoded.selectExpr("cast(doc_id AS bigint) AS doc_id", "token_ids").mapInArrow(decode, "doc_id long, text string")

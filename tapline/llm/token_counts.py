@@ -91,13 +91,12 @@ def _pretokens(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 def count_tokens(documents: DataFrame, counter: LongestMatchCounter) -> DataFrame:
     """``doc_id, n_words, n_tokens`` for every row of ``documents(doc_id, text)``; null texts have none."""
-    shared = documents.sparkSession.sparkContext.broadcast(counter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text"):
             words = _pretokens(*text_bytes(batch.column("text")))
             _, chosen, which = np.unique(words.hashes(fold=False), return_index=True, return_inverse=True)
-            each = shared.value.count(words.data, words.starts[chosen], (words.ends - words.starts)[chosen])
+            each = counter.count(words.data, words.starts[chosen], (words.ends - words.starts)[chosen])
             total = np.concatenate([[0], np.cumsum(each[which])])[words.first]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words.counts().astype(np.int64)), pa.array(np.diff(total))],
