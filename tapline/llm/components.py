@@ -12,32 +12,33 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest id around the node."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    least = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    """Link a node and its smaller neighbours to the smallest of them. Every edge leads down."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge, which leads to a node without any."""
+    ends = edges.select("u", F.lit(1).alias("out")).unionByName(edges.select(F.col("v").alias("u"), F.lit(0).alias("out")))
+    each = ends.groupBy("u").agg(F.sum("out").alias("out"), F.min("out").alias("target"))
+    return each.where("out > 1 OR (out = 1 AND target = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every id in ``edges(u, v)``.
 
-    Each round is stored, and the rounds end when a round leaves the edges as
-    they were; by then every edge leads from a node to its component's
-    smallest id. Loops and repeated edges are allowed; null ends are ignored.
+    Each round is stored, and the rounds end when all edges lead straight to
+    their component's smallest id. Loops and repeated edges are allowed; edges
+    with a null end are ignored.
     """
     now = store(edges.select("u", "v").where("u <> v").distinct(), "component-edges")
-    state = None
-    while True:
-        after = store(_small_star(_large_star(now)), "component-edges")
-        seen = after.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if seen == state:
-            break
-        now, state = after, seen
-    return after.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
-        after.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    while not _is_settled(now) or not now.where("u < v").isEmpty():
+        now = store(_small_star(_large_star(now)), "component-edges")
+    return now.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+        now.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     )

@@ -22,8 +22,10 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: 32 bands of 4 minima miss a pair at 75 % with probability 0.000006.
 BANDS, BAND_ROWS = 32, 4
-#: Pairs agreeing in fewer of the 128 minima are dropped unseen: five deviations below 75 %.
+#: Pairs agreeing in the last byte of fewer of the 128 minima are dropped unseen: five deviations below 75 %.
 LEAST_AGREEING = 72
+#: Bits of the bitmap by which tasks find the documents whose full sets are needed: 2 MB.
+FILTER_BITS = 24
 
 
 def _universal(count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +79,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(digest[0].view(np.int64)),
-                pa.array(digest[1].view(np.int64)), ragged(minima.view(np.int32).ravel(), np.full(len(sizes), BANDS * BAND_ROWS)),
+                pa.array(digest[1].view(np.int64)), ragged(minima.astype(np.int8).ravel(), np.full(len(sizes), BANDS * BAND_ROWS)),
                 ragged(bands.view(np.int64).ravel(), np.full(len(sizes), BANDS)),
             ],
             names=["doc_id", "n_shingles", "digest_a", "digest_b", "minima", "bands"],
@@ -87,19 +89,36 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SECOND = 0x5851F42D4C957F2D
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches, "text"):
-        shingles, sizes = shingle_sets(batch.column("text"))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), ragged(shingles.view(np.int64), sizes)], names=["id", "shingles"]
-        )
+def _slot(ids: np.ndarray) -> np.ndarray:
+    ids = ids.astype(np.int64).view(np.uint64)
+    return ((ids ^ (ids >> np.uint64(FILTER_BITS))) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
 
 
 def _sets_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
-    """``id, shingles`` of the documents in ``ids(id)``."""
-    wanted = ids.select(F.col("id").alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return store(texts.mapInArrow(_sets, "id long, shingles array<long>"), "shingle-sets")
+    """``id, shingles`` of the documents in ``ids(id)``, and of few others.
+
+    A bitmap of fixed size tells the tasks which documents to look at, so that
+    the texts of the others are neither hashed nor shuffled. Where it fills
+    up, more documents pass, and later joins drop them.
+    """
+    slot = f"((id ^ shiftrightunsigned(id, {FILTER_BITS})) & {(1 << FILTER_BITS) - 1})"
+    used = ids.selectExpr(f"{slot} AS slot").groupBy(F.expr("shiftright(slot, 6)").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits")
+    ).toArrow()
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bitmap[used["word"].to_numpy()] = used["bits"].to_numpy().view(np.uint64)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = _slot(batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
+            wanted = (bitmap[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1)
+            for part in in_chunks(iter([batch.filter(pa.array(wanted.astype(bool)))]), "text"):
+                shingles, sizes = shingle_sets(part.column("text"))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), ragged(shingles.view(np.int64), sizes)], names=["id", "shingles"]
+                )
+
+    return store(documents.select("doc_id", "text").mapInArrow(sets, "id long, shingles array<long>"), "shingle-sets")
 
 
 def _similar(a: str, b: str) -> Column:
@@ -109,14 +128,14 @@ def _similar(a: str, b: str) -> Column:
     return possible & ((100 + SIMILAR_PERCENT) * F.size(F.array_intersect(a, b)) >= SIMILAR_PERCENT * total)
 
 
-def _hub_links(buckets: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def _hub_links(buckets: DataFrame, signed: DataFrame, documents: DataFrame) -> DataFrame:
     """Links ``(u, v)`` between bucket members and their bucket's smallest id, verified by minima, then by sets."""
-    minima = nodes.select(F.col("doc_id").alias("id"), "minima")
+    minima = signed.select(F.col("doc_id").alias("id"), "minima")
     agreeing = F.size(F.filter(F.zip_with("m", "minima", lambda x, y: x == y), lambda same: same))
     likely = store(
         buckets.where("doc_id <> hub").select(F.col("hub").alias("v"), F.col("doc_id").alias("u")).distinct()
-        .join(minima.withColumnsRenamed({"id": "v", "minima": "m"}), "v")
-        .join(minima.withColumnRenamed("id", "u"), "u")
+        .join(minima.withColumnsRenamed({"id": "v", "minima": "m"}).hint("merge"), "v")
+        .join(minima.withColumnRenamed("id", "u").hint("merge"), "u")
         .where(agreeing >= LEAST_AGREEING).select("u", "v"),
         "likely-links",
     )
@@ -163,25 +182,26 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     compares its members with its smallest id first. Only members that this
     leaves outside the smallest id's group are compared with the others, so a
     large group of copies costs comparisons in proportion to its size, yet no
-    candidate pair across groups goes unseen.
+    candidate pair across groups goes unseen. Joins whose sides both grow with
+    the documents are merge joins at any size.
 
     Null or blank texts have no shingles and stay alone. Rows without an id
     are kept and have no component; rows that repeat an id share its component.
     """
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = store(
-        source.mapInArrow(_signatures, "doc_id long, n_shingles long, digest_a long, digest_b long, minima array<int>, bands array<long>"),
+        source.mapInArrow(_signatures, "doc_id long, n_shingles long, digest_a long, digest_b long, minima array<tinyint>, bands array<long>"),
         "signatures",
     )
     equal = ["n_shingles", "digest_a", "digest_b"]
     with_words = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = store(with_words.groupBy(*equal).agg(F.min("doc_id").alias("node")), "equal-sets")
-    nodes = signed.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    entries = nodes.select("doc_id", F.explode("bands").alias("band"))
+    nodes = signed.select("doc_id", "bands").join(classes.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
+    entries = store(nodes, "nodes").select("doc_id", F.explode("bands").alias("band"))
     hubs = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    buckets = store(entries.join(hubs.select("band", "hub"), "band"), "buckets")
+    buckets = store(entries.join(hubs.select("band", "hub").hint("merge"), "band"), "buckets")
 
-    groups = connected_components(_hub_links(buckets, nodes, source))
+    groups = connected_components(_hub_links(buckets, signed, source))
     across = store(_links_across(buckets, groups, source), "links-across")
     if not across.isEmpty():
         groups = connected_components(across.unionByName(groups.select(F.col("id").alias("u"), F.col("component").alias("v"))))
@@ -189,7 +209,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     member = classes.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
         *equal, F.coalesce("component", "node").alias("component")
     )
-    return signed.select("doc_id", *equal).join(member, equal, "left").select(
+    return signed.select("doc_id", *equal).join(member.hint("merge"), equal, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component", "doc_id"), F.lit(True)).alias("kept"),
     )
