@@ -151,6 +151,9 @@ def _links_across(buckets: DataFrame, groups: DataFrame, documents: DataFrame) -
 
     Only members outside their hub's group are compared with the others, and
     the join itself tests their sets, so pairs that aren't similar are no rows.
+    It is a left join, of which Spark splits a hot hub's left side only: an
+    inner join would become a task for each piece of one side with each of the
+    other. Members without a link therefore have a row with a null ``v``.
     """
     found = groups.withColumnRenamed("id", "doc_id")
     hubs = buckets.groupBy("doc_id").agg(F.array_sort(F.collect_set("hub")).alias("hubs"))
@@ -170,7 +173,7 @@ def _links_across(buckets: DataFrame, groups: DataFrame, documents: DataFrame) -
     once &= ~F.col("outside") | (F.col("x_doc_id") > F.col("y_doc_id"))
     once &= F.array_min(F.array_intersect("x_hubs", "y_hubs")) == F.col("hub")
     here = x.withColumnRenamed("hub", "x_hub").join(
-        y, (F.col("x_hub") == F.col("hub")) & once & _similar("x_shingles", "y_shingles")
+        y, (F.col("x_hub") == F.col("hub")) & once & _similar("x_shingles", "y_shingles"), "left"
     )
     return here.select(F.col("x_doc_id").alias("u"), F.col("y_doc_id").alias("v")).distinct()
 
@@ -202,7 +205,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     buckets = store(entries.join(hubs.select("band", "hub").hint("merge"), "band"), "buckets")
 
     groups = connected_components(_hub_links(buckets, signed, source))
-    across = store(_links_across(buckets, groups, source), "links-across")
+    across = store(_links_across(buckets, groups, source), "links-across").where("v IS NOT NULL")
     if not across.isEmpty():
         groups = connected_components(across.unionByName(groups.select(F.col("id").alias("u"), F.col("component").alias("v"))))
 
@@ -210,7 +213,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         *equal, F.coalesce("component", "node").alias("component")
     )
     return signed.select("doc_id", *equal).join(member.hint("merge"), equal, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component", "doc_id"), F.lit(True)).alias("kept"),
     )
 

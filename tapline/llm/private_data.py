@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapline.llm.text_arrays import store
 
-_PART = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+_PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 #: Kinds in the order of their spans, with the format of each. The formats say
 #: where a match may start, so that the search doesn't try every character.
