@@ -133,7 +133,7 @@ def gold_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = lake.path("reports/reconciliation")
     report.write.mode("overwrite").parquet(stored)
     result = spark.read.parquet(stored)
-    unbalanced = [r.run_date for r in result.filter(~F.col("balanced")).limit(100).collect()]
+    unbalanced = [r.run_date for r in result.filter(~F.col("balanced")).orderBy("run_date").collect()]
     if unbalanced:
         raise RuntimeError(f"rows lost or invented on {', '.join(str(d) for d in unbalanced)}")
     return result

@@ -2,9 +2,10 @@
 
 Spark's JSON functions are lenient: ``from_json`` and ``try_parse_json``
 accept trailing characters after the first value. A line counts as exactly
-one JSON value when wrapping it in brackets yields a one-element array; any
-trailing comma, extra token or cut-short text makes the wrapped array
-invalid or longer.
+one JSON value when wrapping it in brackets yields a one-element array, and
+wrapping it together with a second value an array of two: a trailing comma,
+an extra token or cut-short text makes the first array invalid or longer, and
+a stray closing bracket, which ends the array early, makes the second shorter.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ def is_blank(text: Column) -> Column:
 
 def is_single_json_value(text: Column) -> Column:
     """True when the whole text, white space aside, is exactly one JSON value."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

@@ -37,8 +37,6 @@ from tapline.sources.tables import SourceTables
 
 log = logging.getLogger("tapline")
 
-# Most shard lines written to the log per job; totals cover every shard.
-LOGGED_SHARDS = 1000
 REJECTED_SCHEMA_EXTRA = T.StructField("reasons", T.ArrayType(T.StringType()), True)
 
 
@@ -122,13 +120,12 @@ def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None,
         .groupBy("feed", "run_date")
         .agg(F.sum("n_elements").alias("records"))
     )
-    # Per-shard log lines are capped; the totals always cover every shard.
     totals = fetched.agg(F.count(F.lit(1)).alias("shards"), F.sum("records").alias("records")).first()
     log.info("records fetched: %s from %s complete shards and run dates", totals.records, totals.shards)
-    for row in fetched.orderBy("run_date", "feed").limit(LOGGED_SHARDS).collect():
+    for row in fetched.orderBy("run_date", "feed").toLocalIterator():
         log.info("records fetched for %s on %s: %s", row.feed, row.run_date, row.records)
     failed = status.filter(~F.col("succeeded"))
-    for row in failed.orderBy("run_date", "feed").limit(LOGGED_SHARDS).collect():
+    for row in failed.orderBy("run_date", "feed").toLocalIterator():
         log.warning("fetch of %s for %s failed: %s at page %s", row.feed, row.run_date, row.problem, row.bad_page)
     landed_schema = T.StructType([LANDED_SCHEMA[c] for c in ("fetch_id", "line_no", "record", "landed_at",
                                                              "run_date", "feed")])
@@ -202,7 +199,7 @@ def check_fetches(tables: SourceTables, pages: DataFrame, run_date: str) -> tupl
     _, status = combined
     feeds = tables.fetch_runs.filter(F.col("run_date") == F.lit(run_date).cast("date")).select("feed").distinct()
     bad = feeds.join(status.filter("succeeded"), "feed", "left_anti")
-    names = [r.feed for r in bad.orderBy("feed").limit(100).collect()]
+    names = [r.feed for r in bad.orderBy("feed").toLocalIterator()]
     if names:
         raise FetchIncomplete(f"no complete fetch for {run_date}: {', '.join(names)}")
     return combined

@@ -105,13 +105,15 @@ def land_lines(lines: DataFrame, path: str) -> None:
     """Write landed lines as JSON Lines, one folder per (run_date, feed), replacing only those folders.
 
     Each line carries its ``line_no``, so a hot shard may be split over
-    several files without losing the order of its records.
+    several files without losing the order of its records. Landing times keep
+    their microseconds, by which readers find the current landing.
     """
     (
         lines.select(*LANDED_COLUMNS)
         .hint("rebalance", "run_date", "feed")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .partitionBy("run_date", "feed")
         .json(path)
     )

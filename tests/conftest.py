@@ -1,4 +1,3 @@
-import json
 import os
 import sys
 
@@ -27,17 +26,3 @@ def run_dir(spark):
         return new_run_dir(spark, name)
 
     return make
-
-
-LINE_SCHEMA = "run_date date, feed string, fetch_id bigint, line_no bigint, record string, landed_at timestamp_ntz"
-
-
-def lines_frame(spark, rows):
-    """Landed lines from (run_date, feed, fetch_id, line_no, record-or-dict, landed_at) tuples."""
-    import datetime as dt
-
-    out = []
-    for run_date, feed, fetch_id, line_no, record, landed_at in rows:
-        text = record if isinstance(record, str) else json.dumps(record, ensure_ascii=False)
-        out.append((dt.date.fromisoformat(run_date), feed, fetch_id, line_no, text, dt.datetime.fromisoformat(landed_at)))
-    return spark.createDataFrame(out, LINE_SCHEMA)

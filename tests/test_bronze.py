@@ -1,4 +1,4 @@
-from conftest import lines_frame
+from landed_frames import lines_frame
 from pyspark.sql import functions as F
 
 from tapline.sources.bronze import (

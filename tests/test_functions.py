@@ -73,3 +73,10 @@ def test_text_helpers(spark):
     assert row.c == " oak st "
     assert row.d == "5415550100"
     assert df.select(blank_to_null(F.lit("   ")).alias("x")).first().x is None
+
+
+def test_only_whole_single_values_count_as_json(spark):
+    texts = ['{"id":"a"}', ' {"id":"a"} ', '[1,2]', '{"id":"a"}]', '{"id":"a"}]garbage', '[{"id":"a"}]]', '{"id":"a"},', '{"id":', None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r.i: r.single for r in frame.select("i", is_single_json_value(F.col("text")).alias("single")).collect()}
+    assert [got[i] for i in range(len(texts))] == [True, True, True] + [False] * 6

@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from conftest import lines_frame
+from landed_frames import lines_frame
 from pyspark.sql import functions as F
 
 from tapline.operators import clean as cl
@@ -207,3 +207,13 @@ def test_landing_log_hides_replaced_landings(spark, run_dir):
                                        "run_date date, feed string"), f"{root}/log")
     kept = [(r.feed, r.fetch_id) for r in read_landed(spark, f"{root}/lines", f"{root}/log").collect()]
     assert kept == [("s2", 2)]
+
+
+def test_landing_times_keep_microseconds(spark, run_dir):
+    from tapline.plans.lake import land_lines, log_landings, read_landed
+
+    lines = lines_frame(spark, [("2026-12-09", "a", 1, 1, {"id": "x"}, "2026-12-09T01:02:03.123456")])
+    path = run_dir("landing")
+    land_lines(lines, path + "/lines")
+    log_landings(lines, path + "/log")
+    assert read_landed(spark, path + "/lines", path + "/log").count() == 1

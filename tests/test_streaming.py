@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
+from landed_frames import lines_frame
 from test_pages import frame as pages_frame
 from test_pages import page_rows, records
 
