@@ -18,8 +18,8 @@ GRAM_SIZES = (5, 6)
 FEATURES = 8192
 #: Standard errors by which an n-gram's log-count ratio must differ from 0.
 LEAST_DEVIATIONS = 3.0
-#: Labelled texts on which the weights are fitted; the log-count ratios come from all of them.
-FITTED_TEXTS = 40_000
+#: Labelled documents from which the model learns, give or take a percent. Where there are more, ids draw them.
+LEARNED_TEXTS = 40_000
 SMOOTHING, PENALTY, STEPS = 0.5, 1e-3, 400
 TOXIC_FROM = 0.7
 
@@ -90,14 +90,14 @@ def _fit(ratios: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray) -> tuple
 
 
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """A model from ``labelled(doc_id, text, toxic)``; rows without a label or text are left out.
+    """A model from ``labelled(text, toxic)``; rows without a label or text are left out.
 
-    Spark counts n-grams over all labelled texts. The driver fits one weight
-    for each of at most ``FEATURES`` n-grams on at most ``FITTED_TEXTS`` texts,
-    of which it sees only those n-grams. Without labels of both kinds every
-    text gets the same score.
+    Spark counts the n-grams. The driver fits one weight for each of at most
+    ``FEATURES`` n-grams and sees only those of every text, so ``labelled``
+    should be bounded as ``labelled_documents`` does it. Without labels of
+    both kinds every text gets the same score.
     """
-    known = store(labelled.where("toxic IN (0, 1) AND text IS NOT NULL").selectExpr("doc_id", "text", "cast(toxic AS int) AS toxic"), "labelled")
+    known = store(labelled.where("toxic IN (0, 1) AND text IS NOT NULL").selectExpr("text", "cast(toxic AS int) AS toxic"), "labelled")
     totals = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
     positive, negative = totals[0], totals[1] - totals[0]
     seen = known.select("text", "toxic").mapInArrow(_count_grams, "gram long, toxic long, other long")
@@ -122,8 +122,7 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
                 names=["toxic", "grams"],
             )
 
-    sample = known.orderBy(F.xxhash64("doc_id"), "text").limit(FITTED_TEXTS) if totals[1] > FITTED_TEXTS else known
-    rows = sample.select("text", "toxic").mapInArrow(present, "toxic int, grams array<int>").toArrow()
+    rows = known.select("text", "toxic").mapInArrow(present, "toxic int, grams array<int>").toArrow()
     lists = [r.values.to_numpy() for r in rows["grams"]]
     weights, intercept = _fit(ratios, lists, rows["toxic"].to_numpy().astype(float)) if len(lists) else (ratios, 0.0)
     return ToxicityModel(grams, weights, intercept)
@@ -166,9 +165,16 @@ def held_out() -> Column:
 
 
 def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the labels that may be learned. A document labelled both ways counts as toxic."""
-    usable = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text").join(usable, "doc_id")
+    """Texts of about ``LEARNED_TEXTS`` documents with the labels that may be learned, or of all if there are fewer.
+
+    A hash of the id decides, so the same documents are drawn each time, and
+    the drawn labels are few enough to go to where the texts are. A document
+    labelled both ways counts as toxic.
+    """
+    usable = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = LEARNED_TEXTS / max(usable.count(), 1)
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(min(share, 1.0) * (1 << 30))))
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
