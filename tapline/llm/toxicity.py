@@ -19,7 +19,7 @@ FEATURES = 8192
 #: Standard errors by which an n-gram's log-count ratio must differ from 0.
 LEAST_DEVIATIONS = 3.0
 #: Labelled documents from which the model learns, give or take a percent. Where there are more, ids draw them.
-LEARNED_TEXTS = 40_000
+LEARNED_TEXTS = 20_000
 SMOOTHING, PENALTY, STEPS = 0.5, 1e-3, 400
 TOXIC_FROM = 0.7
 
@@ -74,8 +74,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit(ratios: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights of a logistic regression on the log-count ratios of each text's n-grams."""
-    texts = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    grams = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
+    texts = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
+    grams = np.concatenate([*rows, np.zeros(0, np.int32)])
     weights, intercept = np.ones(len(ratios)), np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))
     moments = np.zeros((2, len(ratios) + 1))
     for step in range(1, STEPS + 1):
