@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.entrypoints.common import current_scan, fresh_lake, latest_landed_date, sources
 from tapline.operators import history as hist
+from tapline.plans.lake import read_or_empty
 from tapline.spec import BREWERIES
 from tapline.sources.tables import SourceTables
 
@@ -29,10 +29,7 @@ def _steps(tables: SourceTables) -> DataFrame:
 
 def read_directory(spark: SparkSession, path: str) -> DataFrame:
     """The stored directory table, empty when it does not exist yet."""
-    try:
-        return spark.read.schema(DIRECTORY_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], DIRECTORY_SCHEMA)
+    return read_or_empty(spark, path, DIRECTORY_SCHEMA)
 
 
 MERGED_SCHEMA = "run_date date, version long"
@@ -46,10 +43,7 @@ def merge_into_directory(spark: SparkSession, root: str, chosen: DataFrame) -> s
     never rewritten in place. Returns the folder of the current version.
     """
     log_path = f"{root}/_merged"
-    try:
-        merged = spark.read.schema(MERGED_SCHEMA).parquet(log_path)
-    except AnalysisException:
-        merged = spark.createDataFrame([], MERGED_SCHEMA)
+    merged = read_or_empty(spark, log_path, MERGED_SCHEMA)
     version = merged.agg(F.max("version")).first()[0] or 0
     pending = chosen.select("run_date").distinct().join(merged, "run_date", "left_anti")
     dates = [r.run_date for r in pending.collect()]

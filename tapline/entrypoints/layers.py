@@ -110,7 +110,7 @@ def gold_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per run date: bronze rows, silver rows and gold groups and sum; fails when unbalanced."""
     tables = sources(spark, sf_dir)
     lake = fresh_lake(spark, "reconcile")
-    gold = jobs.backfill(tables, lake)
+    gold = jobs.backfill(tables, lake, dates_per_job=None)
     silver = jobs.read_history(spark, lake, "silver")
     bronze_rows = current_scan(tables, None).groupBy("run_date").agg(F.count(F.lit(1)).alias("bronze_rows"))
     silver_rows = silver.groupBy("run_date").agg(F.count(F.lit(1)).alias("silver_rows"))
@@ -118,7 +118,9 @@ def gold_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("gold_groups"), F.sum("brewery_count").cast("long").alias("gold_sum")
     )
     report = (
-        bronze_rows.join(silver_rows, "run_date", "full_outer")
+        tables.bronze_lines.select("run_date").distinct()
+        .join(bronze_rows, "run_date", "full_outer")
+        .join(silver_rows, "run_date", "full_outer")
         .join(gold_rows, "run_date", "full_outer")
         .select(
             "run_date",
@@ -289,7 +291,7 @@ def gold_history_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     # Stored gold may hold two rows of one key (an empty and a NULL type both
     # read back as NULL); they are one group here.
     gold = (
-        jobs.backfill(tables, fresh_lake(spark, "gold-diff"))
+        jobs.backfill(tables, fresh_lake(spark, "gold-diff"), dates_per_job=None)
         .groupBy("run_date", *keys)
         .agg(F.sum("brewery_count").alias("brewery_count"))
     )

@@ -87,17 +87,15 @@ def changed_field_counts(paired: DataFrame, steps: DataFrame, spec: DatasetSpec
     """Per run date after the first and per declared column except the key: ids whose value changed."""
     columns = [c for c in spec.fields if c != spec.key]
     both = paired.filter(F.col("cur").isNotNull() & F.col("prev").isNotNull())
-    args = []
-    for c in columns:
-        args += [F.lit(c), (~F.col(f"cur.{c}").eqNullSafe(F.col(f"prev.{c}"))).cast("long")]
-    long = both.select("run_date", F.stack(F.lit(len(columns)), *args).alias("column_name", "changed"))
-    sums = long.groupBy("run_date", "column_name").agg(F.sum("changed").alias("changed"))
-    grid = steps.filter(F.col("prev_date").isNotNull()).select(
-        "run_date", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
-    )
-    return grid.join(sums, ["run_date", "column_name"], "left").select(
-        "run_date", "column_name", F.coalesce(F.col("changed"), F.lit(0)).cast("long").alias("changed")
-    )
+    counts = both.groupBy("run_date").agg(
+        *(F.count_if(~F.col(f"cur.{c}").eqNullSafe(F.col(f"prev.{c}"))).alias(c) for c in columns)
+    )
+    changed = F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("changed"))
+        for c in columns
+    ))
+    dates = steps.filter(F.col("prev_date").isNotNull()).select("run_date")
+    return dates.join(counts, "run_date", "left").select("run_date", F.inline(changed))
 
 
 def type_transitions(paired: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Data-quality profiles of scanned bronze records.
 
-Each profile unpivots the declared columns with ``stack`` and aggregates per
-run date, so one pass over the records yields every column's figures.
+One pass over the records yields every column's figures per run date.
 """
 
 from __future__ import annotations
@@ -22,20 +21,17 @@ def _stack(columns: list[str], value_of) -> F.Column:
 
 def column_completeness(objects: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     """Per run date and declared column: rows, NULLs, blanks and filled values."""
-    cols = list(spec.fields)
-
-    def state(c: str) -> F.Column:
-        value = F.col(c)
-        blank = F.trim(value, F.lit(" ")) == ""
-        return F.when(value.isNull(), F.lit("null")).when(blank, F.lit("blank")).otherwise(F.lit("filled"))
-
-    long = objects.select("run_date", _stack(cols, state).alias("column_name", "state"))
-    agg = long.groupBy("run_date", "column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("state") == "null", 1)).alias("nulls"),
-        F.count(F.when(F.col("state") == "blank", 1)).alias("blanks"),
-    )
-    return agg.withColumn("filled", F.col("rows") - F.col("nulls") - F.col("blanks"))
+    given = [F.count(c).alias(f"given_{c}") for c in spec.fields]
+    blank = [F.count_if(F.trim(F.col(c), F.lit(" ")) == "").alias(f"blank_{c}") for c in spec.fields]
+    counts = objects.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"), *given, *blank)
+    columns = F.array(*(
+        F.struct(
+            F.lit(c).alias("column_name"), "rows", (F.col("rows") - F.col(f"given_{c}")).alias("nulls"),
+            F.col(f"blank_{c}").alias("blanks"), (F.col(f"given_{c}") - F.col(f"blank_{c}")).alias("filled"),
+        )
+        for c in spec.fields
+    ))
+    return counts.select("run_date", F.inline(columns))
 
 
 def coordinate_quality(objects: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,7 @@ from tapline.plans.lake import (
     land_lines,
     log_landings,
     read_landed,
+    read_or_empty,
     read_snapshot,
     write_raw_records,
     write_snapshot,
@@ -136,13 +136,28 @@ def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None,
     return status, landed
 
 
-def publish_bronze(spark: SparkSession, lake: Lake, lines: DataFrame, names: LayerNames) -> str:
-    """Store the raw records of the current landings as the bronze layer table."""
+def store_bronze(lake: Lake, lines: DataFrame) -> None:
+    """Store the raw records of the current landings as the bronze layer."""
     lines, obs = _count_while(lines, "bronze")
     write_raw_records(lines, lake.bronze)
     log.info("bronze lines: %s", _observed_rows(obs))
-    return publish_table(spark, names.bronze_db, names.bronze_table, lake.bronze, lake.spec.text_schema,
-                         (), fmt="json")
+
+
+def publish_bronze_and_silver(spark: SparkSession, lake: Lake, names: LayerNames, cleaning: bool = False) -> None:
+    """Point the catalog at the stored bronze, silver and, after cleaning, rejected rows."""
+    spec = lake.spec
+    publish_table(spark, names.bronze_db, names.bronze_table, lake.bronze, spec.text_schema, (), fmt="json")
+    if cleaning:
+        rejected_schema = T.StructType(list(spec.text_schema.fields) + [REJECTED_SCHEMA_EXTRA])
+        publish_table(spark, names.silver_db, names.rejected_table, lake.rejected, rejected_schema)
+    publish_table(spark, names.silver_db, names.silver_table, lake.silver, spec.silver_schema,
+                  spec.silver_partitions, lake.fmt)
+
+
+def publish_gold(spark: SparkSession, lake: Lake, names: LayerNames) -> None:
+    """Point the catalog at the stored gold."""
+    spec = lake.spec
+    publish_table(spark, names.gold_db, names.gold_table, lake.gold, spec.gold_schema, spec.gold_partitions, lake.fmt)
 
 
 def transform(spark: SparkSession, lake: Lake, lines: DataFrame, run_date: str, names: LayerNames,
@@ -152,7 +167,7 @@ def transform(spark: SparkSession, lake: Lake, lines: DataFrame, run_date: str,
     current = current_landing(lines)
     scan = json_scan(current, spec)
     if publish:
-        publish_bronze(spark, lake, current, names)
+        store_bronze(lake, current)
     rows = scan
     if cleaning:
         rows, rejected = clean(scan, spec)
@@ -165,15 +180,11 @@ def transform(spark: SparkSession, lake: Lake, lines: DataFrame, run_date: str,
         )
         for row in counts.collect():
             log.info("rows rejected for %s: %s", row["reason"], row["count"])
-        if publish:
-            rejected_schema = T.StructType(list(spec.text_schema.fields) + [REJECTED_SCHEMA_EXTRA])
-            publish_table(spark, names.silver_db, names.rejected_table, lake.rejected, rejected_schema)
     silver, obs = _count_while(to_silver(rows, run_date, spec), "silver")
     write_snapshot(silver, lake.silver, spec.silver_partitions, lake.fmt)
     log.info("silver rows for %s: %s", run_date, _observed_rows(obs))
     if publish:
-        publish_table(spark, names.silver_db, names.silver_table, lake.silver, spec.silver_schema,
-                      spec.silver_partitions, lake.fmt)
+        publish_bronze_and_silver(spark, lake, names, cleaning)
     return read_snapshot(spark, lake.silver, spec.silver_schema, spec.silver_partitions, lake.fmt)
 
 
@@ -188,8 +199,7 @@ def aggregate(spark: SparkSession, lake: Lake, names: LayerNames, publish: bool
     for row in preview_rows(stored, 5, spec).collect():
         log.info("gold preview %s", row.asDict())
     if publish:
-        publish_table(spark, names.gold_db, names.gold_table, lake.gold, spec.gold_schema,
-                      spec.gold_partitions, lake.fmt)
+        publish_gold(spark, lake, names)
     return stored
 
 
@@ -209,8 +219,10 @@ def refresh(tables: SourceTables, lake: Lake, run_date: str, names: LayerNames |
             cleaning: bool = False) -> DataFrame:
     """One daily refresh: pages or landed bronze of ``run_date`` to bronze, silver and gold.
 
-    Every page is validated before the first write, so a failed fetch leaves
-    all tables as they were.
+    Every page is validated before the first write. Each refresh stores its
+    layers in a new folder, and the tables move there only when all of them
+    are complete, so a run that fails leaves the earlier layers as they were.
+    Folders of earlier refreshes stay for those who still read them.
     """
     spark = tables.spark
     names = names or LayerNames()
@@ -221,25 +233,23 @@ def refresh(tables: SourceTables, lake: Lake, run_date: str, names: LayerNames |
         lines = landed
     else:
         lines = tables.bronze_lines_of(run_date)
-    transform(spark, lake, lines, run_date, names, cleaning=cleaning)
-    return aggregate(spark, lake, names)
+    fresh = replace(lake, root=lake.path(f"refreshes/{uuid.uuid4().hex[:12]}"))
+    store_bronze(fresh, current_landing(lines))
+    transform(spark, fresh, lines, run_date, names, cleaning=cleaning, publish=False)
+    gold = aggregate(spark, fresh, names, publish=False)
+    publish_bronze_and_silver(spark, fresh, names, cleaning)
+    publish_gold(spark, fresh, names)
+    return gold
 
 
 MANIFEST_SCHEMA = "run_date date, batch string, finished_at timestamp_ntz"
 
 
-def _manifest(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-
-
-def backfill(tables: SourceTables, lake: Lake, max_dates: int | None = None,
-             dates_per_job: int | None = None) -> DataFrame:
+def backfill(tables: SourceTables, lake: Lake, dates_per_job: int | None = 1) -> DataFrame:
     """Rebuild silver and gold for every landed run date into history tables.
 
-    Pending run dates are processed in batches (all at once by default).
+    Pending run dates are processed one at a time, or ``dates_per_job``
+    together (None: all); a run that stops keeps the ones it finished.
     History is partitioned by run date only, the key its readers filter on;
     values that the snapshot layouts keep in partition folders get the same
     treatment here ('' reads back as NULL), so a date's history rows equal
@@ -248,16 +258,14 @@ def backfill(tables: SourceTables, lake: Lake, max_dates: int | None = None,
     then recorded in a manifest; readers take every run date from its latest
     recorded batch. A restart skips recorded dates, a rerun of a date
     replaces it as a whole, and other dates are never touched.
-    ``max_dates`` stops after that many dates, as a stopped run would.
     """
     spark = tables.spark
     spec = lake.spec
     manifest_path = lake.path("history/_manifest")
-    finished = {r.run_date for r in _manifest(spark, manifest_path).select("run_date").collect()}
+    manifest = read_or_empty(spark, manifest_path, MANIFEST_SCHEMA)
+    finished = {r.run_date for r in manifest.select("run_date").collect()}
     dates = [r.run_date for r in tables.bronze_lines.select("run_date").distinct().orderBy("run_date").collect()]
     pending = [d for d in dates if d not in finished]
-    if max_dates is not None:
-        pending = pending[:max_dates]
     step = dates_per_job or max(len(pending), 1)
     for start in range(0, len(pending), step):
         part = pending[start:start + step]
@@ -296,7 +304,7 @@ def read_history(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
     full = T.StructType([T.StructField("batch", T.StringType(), True)] + list(_with_run_date(schema).fields))
     stored = read_snapshot(spark, lake.path(f"history/{layer}"), full, ("batch", "run_date"), lake.fmt)
     latest = (
-        _manifest(spark, lake.path("history/_manifest"))
+        read_or_empty(spark, lake.path("history/_manifest"), MANIFEST_SCHEMA)
         .groupBy("run_date")
         .agg(F.max_by("batch", "finished_at").alias("batch"))
     )

@@ -101,6 +101,16 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, partitio
     return stored.select(*schema.fieldNames())
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table, or no rows if nothing was ever stored at ``path``; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def land_lines(lines: DataFrame, path: str) -> None:
     """Write landed lines as JSON Lines, one folder per (run_date, feed), replacing only those folders.
 
@@ -164,11 +174,7 @@ def replace_run_dates(df: DataFrame, root: str, run_dates: list) -> None:
     """
     spark = df.sparkSession
     rows = df.checkpoint()
-    try:
-        stored = spark.read.schema(rows.schema).parquet(root)
-        existing = {r.run_date for r in stored.select("run_date").distinct().collect()}
-    except AnalysisException:
-        existing = set()
+    existing = {r.run_date for r in read_or_empty(spark, root, rows.schema).select("run_date").distinct().collect()}
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(root)
     written = {r.run_date for r in rows.select("run_date").distinct().collect()}
     empty = rows.limit(0).drop("run_date")

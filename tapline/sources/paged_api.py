@@ -5,7 +5,7 @@ URL templates, one input partition per page range, so executors fetch in
 parallel and each response becomes one row ``(source, page, status, body,
 fetched_at)``. ``scan_paged_api`` reads in waves: it stores each wave once
 (retries and later actions never fetch again), stops every source at its
-first empty page, and fails when a source reaches the page cap without one.
+first empty page, and fails when a source stops answering before it.
 
 The transport is ``urllib``; ``file://`` templates let tests serve pages from
 files without a server.
@@ -13,6 +13,7 @@ files without a server.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -34,24 +35,37 @@ class PageRange(InputPartition):
         self.source, self.template, self.first, self.last = source, template, first, last
 
 
-def fetch(url: str, timeout: float, retries: int) -> tuple[int | None, str | None]:
-    """One request with bounded retries on transport errors; (status, body) or (None, None)."""
-    for attempt in range(retries + 1):
+def _request(url: str, timeout: float) -> tuple[int | None, str | None]:
+    """Status and body of one request, both None if no whole response came."""
+    try:
+        if url.startswith("file://"):
+            with open(url[len("file://"):], encoding="utf-8") as handle:
+                return 200, handle.read()
         try:
-            if url.startswith("file://"):
-                with open(url[len("file://"):], encoding="utf-8") as handle:
-                    return 200, handle.read()
-            with urllib.request.urlopen(url, timeout=timeout) as response:
-                return response.status, response.read().decode("utf-8", errors="replace")
+            response = urllib.request.urlopen(url, timeout=timeout)
         except urllib.error.HTTPError as error:
-            return error.code, error.read().decode("utf-8", errors="replace")
-        except FileNotFoundError:
-            return 404, None
-        except (urllib.error.URLError, TimeoutError, OSError):
-            if attempt == retries:
-                return None, None
+            response = error
+        with response:
+            return response.status, response.read().decode("utf-8", errors="replace")
+    except FileNotFoundError:
+        return 404, None
+    except (OSError, http.client.HTTPException):
+        return None, None
+
+
+def fetch(url: str, timeout: float, retries: int) -> tuple[int | None, str | None]:
+    """A page's (status, body), asked for again after a growing pause while the source can't serve it.
+
+    That is after lost connections and bodies cut short, which leave both
+    values None, throttling (429) and server errors (from 500).
+    """
+    for attempt in range(retries + 1):
+        status, body = _request(url, timeout)
+        if status is not None and status != 429 and status < 500:
+            break
+        if attempt < retries:
             time.sleep(min(2.0**attempt, 30.0))
-    return None, None
+    return status, body
 
 
 class PagedApiReader(DataSourceReader):
@@ -96,12 +110,16 @@ class PagedApiSource(DataSource):
 
 
 class PagedFetchIncomplete(RuntimeError):
-    """A source returned no empty page before the page cap."""
+    """A source stopped serving pages, or had none that was empty within the pages asked for."""
 
 
 def scan_paged_api(spark: SparkSession, templates: dict[str, str], wave_pages: int = 64,
-                   max_pages: int = 999, pages_per_partition: int = 8) -> DataFrame:
-    """All responses of every source up to its first empty page."""
+                   max_pages: int | None = None, pages_per_partition: int = 8) -> DataFrame:
+    """All responses of every source up to its first empty page.
+
+    Fails when a source serves no page of a whole wave, or has no empty page
+    within ``max_pages``, if given.
+    """
     if not templates:
         return spark.createDataFrame([], RESPONSE_SCHEMA)
     ship_package(spark)
@@ -109,8 +127,8 @@ def scan_paged_api(spark: SparkSession, templates: dict[str, str], wave_pages: i
     store = new_run_dir(spark, "paged-api")
     pending = dict(templates)
     first = 1
-    while pending and first <= max_pages:
-        last = min(first + wave_pages - 1, max_pages)
+    while pending and (max_pages is None or first <= max_pages):
+        last = first + wave_pages - 1 if max_pages is None else min(first + wave_pages - 1, max_pages)
         wave = (
             spark.read.format(PagedApiSource.name())
             .option("templates", json.dumps(pending))
@@ -120,14 +138,16 @@ def scan_paged_api(spark: SparkSession, templates: dict[str, str], wave_pages: i
             .load()
         )
         wave.write.mode("append").parquet(store)
-        stored = spark.read.schema(RESPONSE_SCHEMA).parquet(store)
-        ended = (
-            stored.filter((F.col("status") == 200) & (F.trim(F.col("body")) == "[]"))
-            .select("source")
-            .distinct()
+        served = (
+            spark.read.schema(RESPONSE_SCHEMA).parquet(store)
+            .filter((F.col("page") >= first) & (F.col("status") == 200))
+            .groupBy("source").agg(F.bool_or(F.trim(F.col("body")) == "[]").alias("ended"))
         )
-        finished = {r.source for r in ended.collect()}
-        pending = {k: v for k, v in pending.items() if k not in finished}
+        ended = {r.source: r.ended for r in served.collect()}
+        silent = sorted(pending.keys() - ended.keys())
+        if silent:
+            raise PagedFetchIncomplete(f"no page from {first} to {last} was served: {', '.join(silent)}")
+        pending = {k: v for k, v in pending.items() if not ended[k]}
         first = last + 1
     if pending:
         raise PagedFetchIncomplete(f"no empty page within {max_pages} pages: {', '.join(sorted(pending))}")

@@ -5,8 +5,8 @@ every (run_date, feed) whose current landing the batch changed, three small
 versions are rewritten: the typed silver rows of that landing, their counts
 by type and location, and the per-id best rows (deduplication winners).
 Counts and winners merge associatively, so gold and the directory are
-exact sums and minimums over the latest version of every shard, and no
-batch ever re-reads a whole run date.
+exact sums and minimums over the latest version of every shard. A batch
+reads the stored rows of the run dates it touches and of no others.
 
 Page stream: each micro-batch's responses are stored; for every touched
 (feed, run_date) the combined fetch is judged again and its records landed
@@ -15,7 +15,6 @@ when complete, and every touched fetch attempt gets a fresh verdict.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapline.operators.clean import deduplicate, normalize
 from tapline.operators.history import directory_rows, merge_directory
 from tapline.operators.transform import cast_coordinates
-from tapline.plans.lake import LANDED_COLUMNS, LANDED_SCHEMA, land_lines
+from tapline.plans.lake import LANDED_COLUMNS, LANDED_SCHEMA, land_lines, read_or_empty
 from tapline.sources.bronze import LANDING_KEYS, scan_with_shape
 from tapline.sources.pages import combined_fetch_status, fetch_verdicts, resumed_records, status_report
 from tapline.spec import BREWERIES, DatasetSpec
@@ -40,13 +39,6 @@ def _text_cols(spec: DatasetSpec) -> str:
     return ", ".join(f"`{c}` string" for c in spec.fields)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # --- bronze lines -------------------------------------------------------------------------
 
 
@@ -136,7 +128,7 @@ def streamed_directory(spark: SparkSession, store: str, spec: DatasetSpec = BREW
     chosen = deduplicate(winners.select("run_date", *spec.fields), spec, keys=("run_date",))
     empty = spark.createDataFrame([], f"{_text_cols(spec)}, first_seen date, last_seen date")
     directory = merge_directory(empty, directory_rows(chosen, spec), spec)
-    latest = _read_or_empty(spark, f"{store}/landings", "run_date date, batch long").agg(F.max("run_date")).first()[0]
+    latest = read_or_empty(spark, f"{store}/landings", "run_date date, batch long").agg(F.max("run_date")).first()[0]
     return directory.withColumn("present", F.col("last_seen") == F.lit(latest))
 
 

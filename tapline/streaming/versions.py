@@ -8,10 +8,11 @@ result became empty. Writing a batch again replaces exactly its own folders.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.plans.lake import read_or_empty
+
 
 def write_version(rows: DataFrame, keys: DataFrame, root: str, batch_id: int) -> None:
     """Store the recomputed rows and the keys they cover for one batch."""
@@ -21,11 +22,8 @@ def write_version(rows: DataFrame, keys: DataFrame, root: str, batch_id: int) ->
 
 def read_latest(spark: SparkSession, root: str, key_cols: list[str], rows_schema: str, keys_schema: str) -> DataFrame:
     """Every key's rows from the latest batch that recomputed it."""
-    try:
-        keys = spark.read.schema(keys_schema + ", batch long").parquet(f"{root}/keys")
-        rows = spark.read.schema(rows_schema + ", batch long").parquet(f"{root}/rows")
-    except AnalysisException:
-        return spark.createDataFrame([], rows_schema)
+    keys = read_or_empty(spark, f"{root}/keys", keys_schema + ", batch long")
+    rows = read_or_empty(spark, f"{root}/rows", rows_schema + ", batch long")
     latest = keys.groupBy(*key_cols).agg(F.max("batch").alias("batch"))
     joined = rows.join(latest, [*key_cols, "batch"], "left_semi")
     return joined.drop("batch")

@@ -143,11 +143,23 @@ def test_sql_records_and_export_round_trip(spark, lake, run_dir):
     assert sorted(back.collect(), key=str) == sorted(tricky.collect(), key=str)
 
 
-def test_backfill_resumes_without_touching_finished_dates(spark, lake, data_dir):
+def test_backfill_resumes_without_touching_finished_dates(spark, lake, data_dir, monkeypatch):
     from tapline.sources.tables import SourceTables
 
     tables = SourceTables(spark, f"{data_dir}/sf0.001")
-    first = jobs.backfill(tables, lake, max_dates=3)
+    write, written = jobs.write_snapshot, []
+
+    def fail_on_fourth_date(df, path, *layout):
+        if len(written) == 6:
+            raise OSError("disk full")
+        written.append(path)
+        write(df, path, *layout)
+
+    monkeypatch.setattr(jobs, "write_snapshot", fail_on_fourth_date)
+    with pytest.raises(OSError, match="disk full"):
+        jobs.backfill(tables, lake)
+    monkeypatch.undo()
+    first = jobs.read_history(spark, lake, "gold")
     assert first.select("run_date").distinct().count() == 3
     finished = gold_rows(first)
     full = jobs.backfill(tables, lake)

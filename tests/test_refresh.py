@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapline.plans import jobs
+from tapline.plans.catalog import table_location
 from tapline.plans.lake import Lake
 from tapline.sources.tables import SourceTables
 
@@ -61,3 +62,25 @@ def test_refresh_from_pages(spark, run_dir):
                       .select("brewery_type", "country", "state", "brewery_count").collect()))
     assert kept == gold
     assert spark.table("rf_silver.breweries").filter(F.col("ingestion_date") == DAY).count() == 6
+
+
+@pytest.mark.parametrize("layer", ["silver", "gold"])
+def test_failed_refresh_leaves_every_layer(spark, run_dir, monkeypatch, layer):
+    root = run_dir("failing-sources")
+    write_sources(spark, root)
+    tables, lake = SourceTables(spark, root), Lake(run_dir("failing-lake"))
+    names = jobs.LayerNames(bronze_db="ff_bronze", silver_db="ff_silver", gold_db="ff_gold")
+    stored = ["ff_bronze.breweries_raw", "ff_silver.breweries", "ff_gold.breweries_by_type_location"]
+    jobs.refresh(tables, lake, DAY.isoformat(), names)
+    before = [(table_location(spark, t), sorted(map(str, spark.table(t).collect()))) for t in stored]
+    write = jobs.write_snapshot
+
+    def fail_on_layer(df, path, *layout):
+        if path.endswith(layer):
+            raise OSError("disk full")
+        write(df, path, *layout)
+
+    monkeypatch.setattr(jobs, "write_snapshot", fail_on_layer)
+    with pytest.raises(OSError, match="disk full"):
+        jobs.refresh(tables, lake, DAY.isoformat(), names, cleaning=True)
+    assert [(table_location(spark, t), sorted(map(str, spark.table(t).collect()))) for t in stored] == before

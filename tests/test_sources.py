@@ -1,13 +1,17 @@
 """The paged-API reader against pages served from files, and schema-evolving snapshots."""
 
+import io
 import json
 import os
+from http.client import IncompleteRead
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
 
 from tapline.plans.evolution import read_evolving_snapshots
-from tapline.sources.paged_api import PagedFetchIncomplete, scan_paged_api
+from tapline.sources.paged_api import PagedFetchIncomplete, fetch, scan_paged_api
 
 
 def serve(folder, pages):
@@ -45,6 +49,26 @@ def test_paged_reader_fails_without_an_end(spark, run_dir):
     endless = serve(f"{root}/endless", {p: records(1) for p in range(1, 8)})
     with pytest.raises(PagedFetchIncomplete, match="endless"):
         scan_paged_api(spark, {"endless": endless}, wave_pages=3, max_pages=6)
+    gone = serve(f"{root}/gone", {1: records(1)})
+    with pytest.raises(PagedFetchIncomplete, match="from 3 to 4 was served: gone"):
+        scan_paged_api(spark, {"gone": gone}, wave_pages=2)
+
+
+def test_fetch_asks_again_while_the_source_cannot_serve(monkeypatch):
+    # Responses made up for the test: throttled, cut short, out of order, then whole.
+    answers = [HTTPError("u", 429, "", None, io.BytesIO()), IncompleteRead(b"[{"), HTTPError("u", 503, "", None, io.BytesIO()),
+               addinfourl(io.BytesIO(b"[]"), {}, "u", 200), HTTPError("u", 404, "", None, io.BytesIO(b"none"))]
+
+    def answer(url, timeout):
+        now = answers.pop(0)
+        if isinstance(now, Exception):
+            raise now
+        return now
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    monkeypatch.setattr("time.sleep", lambda seconds: None)
+    assert fetch("https://api.invalid/1", timeout=1, retries=3) == (200, "[]")
+    assert fetch("https://api.invalid/2", timeout=1, retries=3) == (404, "none")
 
 
 def test_evolving_snapshots_align_by_name_and_refuse_type_conflicts(spark, run_dir):
