@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapline.session import new_run_dir
 
-CHUNK_BYTES = 1 << 20
+#: Text that a task works on at a time. Its arrays take some hundred times as much memory.
+CHUNK_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 _IS_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
