@@ -31,6 +31,12 @@ def resume_stopped_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pg.resumed_records(sources(spark, sf_dir).directory_pages)
 
 
+def resume_request_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per fetch attempt, the pages that a restart still has to request."""
+    tables = sources(spark, sf_dir)
+    return pg.pages_to_request(tables.fetch_runs, tables.directory_pages)
+
+
 def page_overlap_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records returned on more than one page of the same combined fetch."""
     return pg.overlapping_records(pg.resumed_records(sources(spark, sf_dir).directory_pages))

@@ -18,7 +18,9 @@ from tapline.plans import jobs
 from tapline.plans.catalog import catalog_partitions, list_layer_tables, quote
 from tapline.plans.lake import Lake
 from tapline.plans.query import as_text_records, export_delimited, read_delimited, run_sql
+from tapline.sources.bronze import LANDING_KEYS, landings_at_close, scan_with_shape
 from tapline.sources.tables import SourceTables
+from tapline.spec import BREWERIES
 
 # The query the directory ships with: every row and column of the published gold table.
 SHIPPED_QUERY = "SELECT brewery_type, country, state, brewery_count FROM {table};"
@@ -55,6 +57,27 @@ def silver_to_gold(spark: SparkSession, sf_dir: str, run_date: str | None = None
     return jobs.aggregate(spark, lake, names)
 
 
+def gold_as_published(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold counts as they stood at the close of each run date, before later landings arrived.
+
+    Each landing is counted once, however many dates show it. The shards shown
+    from an earlier run date are stored beside, as ``stale_feeds``.
+    """
+    lines = sources(spark, sf_dir).bronze_lines
+    shown = landings_at_close(lines).checkpoint()
+    stale = F.col("run_date") < F.col("publish_date")
+    shown.filter(stale).select("publish_date", "feed", "run_date").write.parquet(
+        fresh_lake(spark, "as-published").path("stale_feeds")
+    )
+    keys = BREWERIES.group_keys
+    used = lines.join(shown.select(*LANDING_KEYS).distinct(), list(LANDING_KEYS), "left_semi")
+    typed = jobs.as_partition_values(scan_with_shape(used, keep=("fetch_id", "landed_at")), keys)
+    counts = typed.groupBy(*LANDING_KEYS, *keys).agg(F.count(F.lit(1)).alias("n"))
+    return shown.join(counts, list(LANDING_KEYS)).groupBy("publish_date", *keys).agg(
+        F.sum("n").alias("brewery_count"), F.sum(F.when(stale, F.col("n")).otherwise(0)).alias("stale_count")
+    )
+
+
 def group_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of distinct type-and-location groups in the stored silver snapshot."""
     tables = sources(spark, sf_dir)

@@ -41,6 +41,24 @@ def current_landing(lines: DataFrame) -> DataFrame:
     return lines.join(current_landing_keys(lines), list(LANDING_KEYS), "left_semi").select(*lines.columns)
 
 
+def landings_at_close(lines: DataFrame) -> DataFrame:
+    """Per run date and shard, the landing that readers saw when that date ended (UTC).
+
+    That is the shard's landing of the latest run date that had arrived by
+    then, so ``run_date`` is earlier than ``publish_date`` where a landing was late.
+    """
+    landings = lines.select(*LANDING_KEYS).distinct()
+    dates = F.array(*[F.lit(r.run_date) for r in lines.select("run_date").distinct().collect()]).cast("array<date>")
+    seen_from = F.greatest(F.col("run_date"), F.col("landed_at").cast("date"))
+    order = F.struct("run_date", "landed_at", "fetch_id")
+    arrived = landings.groupBy("feed", seen_from.alias("seen_from")).agg(F.max(order).alias("landing"))
+    return (
+        arrived.select("feed", "landing", F.explode(F.filter(dates, lambda d: d >= F.col("seen_from"))).alias("publish_date"))
+        .groupBy("publish_date", "feed").agg(F.max("landing").alias("landing"))
+        .select("publish_date", "feed", "landing.*")
+    )
+
+
 def landing_report(lines: DataFrame) -> DataFrame:
     """One row per landing with its size, lateness and whether it is current."""
     landings = lines.groupBy("fetch_id", "landed_at", "run_date", "feed").agg(

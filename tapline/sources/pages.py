@@ -248,6 +248,42 @@ def resumed_records(pages: DataFrame, combined: tuple[DataFrame, DataFrame] | No
     )
 
 
+def pages_to_request(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Pages that a restart after each attempt has to request, given the responses up to that attempt.
+
+    These are the pages before the end that failed or are missing, and while
+    no end is known, the next page. Attempts without responses count too.
+    """
+    keys = ["feed", "run_date", "attempt"]
+    final = final_responses(pages, [*keys, "page"])
+    attempts = (
+        runs.select(*keys).join(final.select("run_date").distinct(), "run_date", "left_semi").select(*keys)
+        .unionByName(final.select(*keys)).distinct()
+    )
+    responses = final.select(
+        "feed", "run_date", F.col("attempt").alias("made_by"), "page", "label", "fetched_at", "fetch_id"
+    )
+    known = (
+        attempts.join(responses, ["feed", "run_date"]).filter(F.col("made_by") <= F.col("attempt"))
+        .groupBy(*keys, "page").agg(F.max_by("label", F.struct("fetched_at", "fetch_id")).alias("label"))
+    )
+    ends = known.groupBy(*keys).agg(
+        F.min(F.when(F.col("label") == "empty", F.col("page"))).alias("end_page"), F.max("page").alias("highest")
+    )
+    bounds = attempts.join(ends, keys, "left").withColumn("last", F.coalesce(F.col("end_page") - 1, "highest", F.lit(0)))
+    wanted = bounds.filter(F.col("last") >= 1).select(*keys, F.explode(F.sequence(F.lit(1), F.col("last"))).alias("page"))
+    bad = wanted.join(known, [*keys, "page"], "left").filter(F.coalesce(F.col("label"), F.lit("")) != "ok").select(
+        *keys, "page", F.when(F.col("label").isNull(), F.lit("missing")).otherwise(F.lit("failed")).alias("reason")
+    )
+    following = bounds.filter(F.col("end_page").isNull()).select(
+        *keys, (F.col("last") + 1).alias("page"), F.lit("next").alias("reason")
+    )
+    newest = attempts.groupBy("feed", "run_date").agg(F.max("attempt").alias("newest"))
+    return bad.unionByName(following).join(newest, ["feed", "run_date"]).select(
+        *keys, "page", "reason", (F.col("attempt") == F.col("newest")).alias("current")
+    )
+
+
 def overlapping_records(records: DataFrame) -> DataFrame:
     """Records whose string id appears on two or more pages of the same fetch."""
     value = F.try_variant_get(F.try_parse_json(F.col("record")), "$.id", "variant")
