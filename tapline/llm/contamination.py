@@ -67,20 +67,36 @@ def _document_starts(n_words: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(n_words.astype(np.int64) + NEAR_REACH + 1)])
 
 
+def _known_words(batch: pa.RecordBatch, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the sorted ``terms`` stand in the texts and at which words, and how many words each text has.
+
+    Texts are hashed a chunk at a time, so a segment needs little more memory than its lists.
+    """
+    none = np.zeros(0, np.int64)
+    found, places, n_words, before = [none], [none], [none], 0
+    for part in in_chunks(iter([batch]), "text"):
+        words = split_words(*text_bytes(part.column("text")), ALPHANUMERIC)
+        term = lookup(terms, words.hashes())
+        known = np.flatnonzero(term >= 0)
+        found.append(term[known])
+        places.append(known + before)
+        n_words.append(words.counts())
+        before += len(term)
+    return np.concatenate(found), np.concatenate(places), np.concatenate(n_words)
+
+
 def _index(terms: np.ndarray):
     """Index segments of documents for a sorted array of word hashes."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(in_chunks(batches, "text", SEGMENT_BYTES)):
-            words = split_words(*text_bytes(batch.column("text")), ALPHANUMERIC)
-            term = lookup(terms, words.hashes())
-            places = np.flatnonzero(term >= 0)
-            places = places[np.argsort(term[places], kind="stable")]
-            used, counts = np.unique(term[places], return_counts=True)
-            apart = np.repeat(_document_starts(words.counts())[:-1] - words.first[:-1], words.counts())
-            lists = [words.counts().astype(np.int32), terms[used].view(np.int64), counts.astype(np.int32),
-                     (places + apart[places]).astype(np.int32)]
+            term, places, n_words = _known_words(batch, terms)
+            order = np.argsort(term, kind="stable")
+            used, counts = np.unique(term, return_counts=True)
+            apart = np.repeat(_document_starts(n_words)[:-1] - (np.cumsum(n_words) - n_words), n_words)
+            lists = [n_words.astype(np.int32), terms[used].view(np.int64), counts.astype(np.int32),
+                     (places + apart[places])[order].astype(np.int32)]
             ids = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column("doc_id").cast(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([task + number]), ids, *(ragged(x, np.array([len(x)])) for x in lists)],
