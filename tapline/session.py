@@ -25,7 +25,7 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new local one if unset."""
+    """The session's shared checkpoint folder; if unset, a new local one where Spark runs on this machine only."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -33,6 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors can reach")
     local = tempfile.mkdtemp(prefix="tapline-")
     spark.sparkContext.setCheckpointDir(local)
     return (spark.sparkContext.getCheckpointDir() or local).rstrip("/")

@@ -1,10 +1,12 @@
 """Reports over the sample tables against plain counts."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from tapline.entrypoints import fetch_reports, history_reports, layers
-from tapline.entrypoints.common import current_scan, sources
+from tapline.entrypoints import cleaning_reports, fetch_reports, history_reports, layers
+from tapline.entrypoints.common import current_scan, latest_landed_date, sources
 from tapline.operators.clean import normalize
 from tapline.plans import jobs
 from tapline.sources.pages import labelled_responses
@@ -65,3 +67,12 @@ def test_published_counts_ignore_what_arrived_later(spark, data_dir):
             wanted[day] = (sum(sizes[k] for k in shown), sum(sizes[k] for k in shown if k[0] < day))
     got = layers.gold_as_published(spark, tables).groupBy("publish_date").agg(F.sum("brewery_count"), F.sum("stale_count"))
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == wanted
+
+
+def test_top_cities_are_those_with_the_most_entries(spark, data_dir):
+    tables = sources(spark, f"{data_dir}/sf0.001")
+    records = normalize(current_scan(tables, latest_landed_date(tables)).select(*BREWERIES.fields))
+    cities = Counter((r.country, r.city) for r in records.select("country", "city").collect() if r.city is not None)
+    got = cleaning_reports.approx_top_cities(spark, f"{data_dir}/sf0.001").collect()
+    assert sorted((r[2] for r in got), reverse=True) == sorted(cities.values(), reverse=True)[:20]
+    assert all(cities[r.country, r.city] == r[2] for r in got)
