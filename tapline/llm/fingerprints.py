@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapline.llm.components import connected_components
+from tapline.llm.text_arrays import store
+
 #: Very common words of English, German, French and Spanish. Chains start after them.
 ANCHORS = "the of and to der die und in de la le et que el y en".split()
 #: Content words in a chain.
 CHAIN_WORDS = 2
+#: Fingerprints are linked from this likeness on. The search's bounds on sizes and shared hashes follow from one half.
+LINKED_FROM = 0.5
+#: Common hashes are known from one fingerprint in so many, and so many of them are told from rare ones.
+DRAWN_ONE_IN, COMMON, SLOTS = 16, 50_000, 1 << 18
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,3 +77,78 @@ def compare_versions(texts: DataFrame) -> DataFrame:
             likeness(F.col("own"), F.col("other")).alias("near_next"),
         )
     )
+
+
+def _rarest_first(sets: DataFrame) -> Column:
+    """The hashes in ``spots``, common ones last.
+
+    The search relies only on all fingerprints being sorted alike. How well
+    common hashes are known decides how many pairs it has to look at.
+    """
+    drawn = sets.where(F.pmod("node", F.lit(DRAWN_ONE_IN)) == 0).select(F.explode("spots").alias("spot"))
+    common = drawn.groupBy("spot").count().where("count > 1").orderBy(F.desc("count"), "spot").limit(COMMON).collect()
+    ranks = bytearray(SLOTS)
+    for spot, count in reversed(common):
+        ranks[spot % SLOTS] = min(255, int(12 * log2(count)))
+    rank = F.lit(bytes(ranks))
+    ranked = F.transform("spots", lambda s: F.struct(F.substring(rank, s.bitwiseAND(SLOTS - 1) + 1, F.lit(1)), s.alias("spot")))
+    return F.transform(F.sort_array(ranked), lambda r: r["spot"])
+
+
+def _likely_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of nodes, among them all that share half of their hashes; ``b`` has as many as ``a`` or more.
+
+    Fingerprints are partitioned by the bit length of their size, their level.
+    Two that share half of all their hashes are on one level or on neighbouring
+    ones, and the rarest few hashes of both have one in common: the more they
+    must share, the fewer of the rarest suffice.
+    """
+    n, level = F.col("n"), F.char_length(F.bin("n"))
+    rarest = F.slice(_rarest_first(sets), 1, F.floor(n / 2).cast("int") + 1)
+    ordered = store(sets.select("node", "n", level.alias("level"), rarest.alias("rarest")), "rare-hashes")
+
+    def keys(count: Column, at: Column) -> Column:
+        return F.transform(F.slice("rarest", 1, count.cast("int")), lambda s: s.cast("long") * 64 + at)
+
+    here = F.col("level")
+    upwards = keys(F.floor((2 * n - F.pow(F.lit(2), here)) / 3) + 1, here + 1)
+    smaller = ordered.select(F.explode(F.concat(keys(F.floor(n / 3) + 1, here), upwards)).alias("key"), F.struct("n", "node").alias("a"))
+    larger = ordered.select(F.explode(keys(F.floor(n / 2) + 1, here)).alias("key"), F.struct("n", "node").alias("b"))
+    fits = (F.col("a") < F.col("b")) & (F.col("b.n") <= 2 * F.col("a.n"))
+    return smaller.join(larger, "key").where(fits).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def fingerprint_classes(documents: DataFrame) -> DataFrame:
+    """``doc_id, class_id, n_links`` for every row of ``documents(doc_id, text)`` that has an id.
+
+    Documents are linked when their fingerprints share half of all their hashes
+    or more, wherever they stand. ``n_links`` counts a document's links, and
+    ``class_id`` is the smallest id that links lead to. Equal fingerprints are
+    compared with others once.
+    """
+    node = F.xxhash64("spots").alias("node")
+    prints = store(documents.where("doc_id IS NOT NULL").select("doc_id", spots(F.col("text")).alias("spots")), "fingerprints")
+    sets = store(
+        prints.groupBy("spots").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
+        .select("*", node, F.size("spots").alias("n")),
+        "distinct-fingerprints",
+    )
+    links = store(
+        store(_likely_pairs(sets), "likely-pairs")
+        .join(sets.select(F.col("node").alias("a"), F.col("spots").alias("spots_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("spots").alias("spots_b")), "b")
+        .where(likeness(F.col("spots_a"), F.col("spots_b")) >= LINKED_FROM).select("a", "b"),
+        "fingerprint-links",
+    )
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    others = both.join(sets.select(F.col("node").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
+    groups = connected_components(links.toDF("u", "v")).withColumnRenamed("id", "node")
+    known = store(
+        sets.select("node", "least", "copies").join(others, "node", "left").join(groups, "node", "left").select(
+            "node", "least", F.coalesce("component", "node").alias("component"),
+            (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+        ),
+        "linked-fingerprints",
+    )
+    classes = known.groupBy("component").agg(F.min("least").alias("class_id"))
+    return prints.select("doc_id", node).join(known.join(classes, "component"), "node").select("doc_id", "class_id", "n_links")

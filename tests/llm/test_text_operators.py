@@ -122,6 +122,24 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert (got[2].near_edited, got[2].near_next) == (1, 0) and (got[3].near_edited, got[3].near_next) == (0, 1)
 
 
+def test_alike_fingerprints_are_linked_wherever_they_stand(spark):
+    # made-up texts: versions of a few originals that differ in ever more chains, far apart in the order of ids
+    def text(i):
+        chains = [f"the {a} {b}" for a, b in zip(invented_words(i % 7, 40), invented_words(i % 7 + 50, 40), strict=True)]
+        return " ".join(chains[: 40 - i % 3 * 9][i // 7 :] + [f"the new{i}x{k} word" for k in range(i // 7)])
+
+    texts = {i: text(i) for i in range(140)} | {200: text(3), 201: None, 202: "", 203: "no anchors"}
+    rows = documents(spark, texts)
+    sets = {r.doc_id: set(r.s) for r in rows.select("doc_id", fingerprints.spots(rows.text).alias("s")).collect()}
+    linked = {i: {j for j in sets if j != i and 2 * len(sets[i] & sets[j]) >= len(sets[i] | sets[j])} for i in sets}
+    least = {i: i for i in sets}
+    for _ in sets:
+        least = {i: min([least[i], *(least[j] for j in linked[i])]) for i in sets}
+    got = {r.doc_id: (r.class_id, r.n_links) for r in fingerprints.fingerprint_classes(rows).collect()}
+    assert got == {i: (least[i], len(linked[i])) for i in sets}
+    assert got[200][0] == 3 and got[202] == (201, 1) and got[203] == (203, 0) and len(set(least.values())) > 9
+
+
 def test_personal_data_is_masked_and_learned(spark):
     # made-up contact data and keys
     texts = {i: f"é contact user{i}@mail.example now" for i in range(30)}
