@@ -30,8 +30,11 @@ KINDS = [*FORMATS, LEARNED]
 
 #: Characters around a span in which its neighbouring words are looked for.
 CONTEXT_CHARS = 40
-#: A pattern needs so many different seeds, and is trusted from this score on.
+#: A pattern needs so many different seeds or confident identifiers, and is trusted from this score on.
 LEAST_SEEDS, TRUSTED = 3, 0.5
+#: Identifiers support further patterns from this score on.
+CONFIDENT = 0.8
+#: Patterns and identifiers are scored so many times before further patterns are looked for.
 ROUNDS = 3
 #: The most trusted patterns make up the model that every task gets.
 PATTERNS = 2000
@@ -105,6 +108,11 @@ def learn_patterns(found: DataFrame) -> dict[str, float]:
     surrounds, as if there were one more that isn't personal; a candidate's is
     the chance that not all of its patterns are wrong. Identifiers are counted
     once per pattern, so copies of a document add nothing.
+
+    Seeds alone support the first patterns. Identifiers that these make
+    confident support further ones, until no more patterns become trusted and
+    no more identifiers confident. Scores only rise on the way, so what is
+    trusted stays so.
     """
     pairs = store(
         found.select(F.explode(F.concat("entities", "candidates")).alias("s"))
@@ -112,13 +120,18 @@ def learn_patterns(found: DataFrame) -> dict[str, float]:
         .where("pattern NOT IN ('before ', 'after ')").distinct(),
         "pattern-instances",
     )
-    seeded = pairs.where("seed").groupBy("pattern").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    known = store(pairs.join(seeded.select("pattern"), "pattern"), "pattern-instances")
-    scores = known.select("found", F.col("seed").cast("double").alias("score")).distinct()
-    for _ in range(ROUNDS):
-        trust = known.join(scores, "found").groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
-        doubt = known.join(trust, "pattern").groupBy("found", "seed").agg(F.sum(F.log1p(-F.col("trust"))).alias("doubt"))
-        scores = doubt.select("found", F.when(F.col("seed"), 1.0).otherwise(1 - F.exp("doubt")).alias("score"))
+    scores, now, before = pairs.select("found", "seed", F.col("seed").cast("double").alias("score")).distinct(), 0, -1
+    while now > before:
+        support = pairs.join(scores.where(F.col("score") >= CONFIDENT), ["found", "seed"]).groupBy("pattern").count()
+        known = pairs.join(support.where(F.col("count") >= LEAST_SEEDS).select("pattern"), "pattern")
+        for _ in range(ROUNDS):
+            trust = known.join(scores, ["found", "seed"]).groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
+            trust = store(trust, "pattern-trust")
+            wrong = F.log1p(-F.coalesce("trust", F.lit(0.0)))
+            doubt = pairs.join(trust, "pattern", "left").groupBy("found", "seed").agg(F.sum(wrong).alias("doubt"))
+            scores = doubt.select("found", "seed", F.when(F.col("seed"), 1.0).otherwise(1 - F.exp("doubt")).alias("score"))
+        scores = store(scores, "identifier-scores")
+        before, now = now, trust.where(F.col("trust") >= TRUSTED).count() + scores.where(F.col("score") >= CONFIDENT).count()
     best = trust.where(F.col("trust") >= TRUSTED).orderBy(F.desc("trust"), "pattern").limit(PATTERNS)
     return {row.pattern: row.trust for row in best.collect()}
 

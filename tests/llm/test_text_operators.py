@@ -152,6 +152,16 @@ def test_personal_data_is_masked_and_learned(spark):
     assert shown[52] is None and shown[53] == ""
 
 
+def test_identifiers_lead_to_further_patterns(spark):
+    # made-up addresses and keys: "badge" never stands beside an address, and "locker" beside none of the first keys
+    texts = {i: f"contact user{i}@mail.example now" for i in range(30)}
+    texts |= {100 + i: f"contact K47{i}ABCDE badge" for i in range(5)} | {200 + i: f"or X98{i}QWERT badge" for i in range(3)}
+    texts |= {300 + i: f"locker Y12{i}QWERT badge" for i in range(4)} | {400: "locker Z555QWERT here", 401: "order A555QWERT here"}
+    shown = {r.doc_id: r.text for r in private_data.mask_private_data(documents(spark, texts)).collect()}
+    assert shown[100] == "contact <identifier> badge" and shown[200] == "or <identifier> badge"
+    assert shown[400] == "locker <identifier> here" and shown[401] == texts[401]
+
+
 def test_toxicity_is_learned_from_labels(spark):
     texts = {i: " ".join(invented_words(i, 60) + (["grumblefink"] if i % 4 == 0 else [])) for i in range(400)}
     labelled = documents(spark, texts).selectExpr("doc_id", "text", "int(doc_id % 4 = 0) AS toxic")
