@@ -36,8 +36,8 @@ LEAST_SEEDS, TRUSTED = 3, 0.5
 CONFIDENT = 0.8
 #: Patterns and identifiers are scored so many times before further patterns are looked for.
 ROUNDS = 3
-#: The most trusted patterns make up the model that every task gets.
-PATTERNS = 2000
+#: Candidates in a common pattern are dealt over so many keys.
+SALTS = 16
 
 
 def _digits(found: Column) -> Column:
@@ -101,8 +101,8 @@ def with_entities(documents: DataFrame) -> DataFrame:
     return found.withColumn("candidates", free)
 
 
-def learn_patterns(found: DataFrame) -> dict[str, float]:
-    """The most trusted patterns and their scores, from ``found(entities, candidates)`` of many documents.
+def learn_patterns(found: DataFrame) -> DataFrame:
+    """``pattern, trust`` of all trusted patterns, from ``found(entities, candidates)`` of many documents.
 
     A pattern's score is the mean score of the different identifiers that it
     surrounds, as if there were one more that isn't personal; a candidate's is
@@ -132,15 +132,26 @@ def learn_patterns(found: DataFrame) -> dict[str, float]:
             scores = doubt.select("found", "seed", F.when(F.col("seed"), 1.0).otherwise(1 - F.exp("doubt")).alias("score"))
         scores = store(scores, "identifier-scores")
         before, now = now, trust.where(F.col("trust") >= TRUSTED).count() + scores.where(F.col("score") >= CONFIDENT).count()
-    best = trust.where(F.col("trust") >= TRUSTED).orderBy(F.desc("trust"), "pattern").limit(PATTERNS)
-    return {row.pattern: row.trust for row in best.collect()}
+    return trust.where(F.col("trust") >= TRUSTED)
 
 
-def all_spans(patterns: dict[str, float]) -> Column:
-    """Entities, and the candidates that stand in a trusted pattern, by place and kind."""
-    trusted = F.array(*map(F.lit, sorted(patterns))).cast("array<string>")
-    learned = F.filter("candidates", lambda c: F.arrays_overlap(c["patterns"], trusted))
-    return F.sort_array(F.concat("entities", learned))
+def _learned(found: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``digest, learned``: where candidates in trusted patterns start, for each text of ``found(digest, candidates)`` with any."""
+    each = found.where(F.size("candidates") > 0).select("digest", F.explode("candidates").alias("c"))
+    placed = each.select("digest", "c.start", F.explode("c.patterns").alias("pattern"))
+    salted = patterns.select("pattern", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return (
+        placed.withColumn("salt", F.pmod(F.hash("digest", "start"), F.lit(SALTS))).join(salted, ["pattern", "salt"])
+        .groupBy("digest").agg(F.collect_set("start").alias("learned"))
+    )
+
+
+def _with_spans(found: DataFrame, learned: DataFrame) -> DataFrame:
+    """Adds ``spans``: entities, and the candidates that stand in a trusted pattern, by place and kind."""
+    trusted = F.filter("candidates", lambda c: F.array_contains("learned", c["start"]))
+    return found.join(learned, "digest", "left").withColumn(
+        "spans", F.sort_array(F.concat("entities", F.coalesce(trusted, F.array().cast(_SPANS))))
+    )
 
 
 def _listed(spans: Column) -> Column:
@@ -155,8 +166,11 @@ def mask_private_data(documents: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together, under the kind of the first. Null
     texts stay null, and other columns stay as they are, whatever their names.
+    Only texts with candidates are joined to what was learned.
     """
-    patterns = learn_patterns(with_entities(documents.select("text")).select("entities", "candidates"))
+    digest = F.sha2("text", 256).alias("digest")
+    found = store(with_entities(documents.select("text")).select(digest, "entities", "candidates"), "private-spans")
+    learned = _learned(found, learn_patterns(found))
     names = F.array(*(F.lit(f"<{kind}>") for kind in KINDS))
 
     def replace(done: Column, span: Column) -> Column:
@@ -173,7 +187,9 @@ def mask_private_data(documents: DataFrame) -> DataFrame:
         lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))),
     )
     whole = documents.select(F.struct("*").alias("document"), "text")
-    marked = with_entities(whole).withColumn("spans", all_spans(patterns))
+    open_to_doubt = F.coalesce(F.col("text").cast("string").rlike(_IDENTIFIER), F.lit(False))
+    clear = with_entities(whole.where(~open_to_doubt)).withColumn("spans", F.col("entities"))
+    marked = _with_spans(with_entities(whole.where(open_to_doubt)).select("*", digest), learned).select(*clear.columns).unionByName(clear)
     text = F.when(F.col("document.text").isNull(), F.lit(None)).when(F.size("spans") > 0, rest).otherwise(F.col("text"))
     return marked.select(*(text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in documents.columns))
 
@@ -181,11 +197,13 @@ def mask_private_data(documents: DataFrame) -> DataFrame:
 def document_private_data(spark: SparkSession, tables: str) -> DataFrame:
     """Places of personal data in every document, counted by kind."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    found = store(with_entities(documents).drop("text"), "private-spans")
+    found = store(with_entities(documents).select("*", F.sha2("text", 256).alias("digest")).drop("text"), "private-spans")
     kinds = F.transform("entities", lambda e: e["kind"])
     counts = [
         (F.size("entities") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(FORMATS)
     ]
-    return found.withColumn("spans", all_spans(learn_patterns(found))).select(
+    clear = found.where(F.size("candidates") == 0).withColumn("spans", F.col("entities"))
+    doubtful = _with_spans(found.where(F.size("candidates") > 0), _learned(found, learn_patterns(found)))
+    return clear.unionByName(doubtful.select(*clear.columns)).select(
         "doc_id", *counts, F.sha2(_listed(F.col("entities")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
     )

@@ -162,6 +162,15 @@ def test_identifiers_lead_to_further_patterns(spark):
     assert shown[400] == "locker <identifier> here" and shown[401] == texts[401]
 
 
+def test_all_trusted_patterns_are_used(spark):
+    # made-up addresses and keys, each key in a context of its own
+    words = sorted({w for w in invented_words(5, 9000) if len(w) > 3})[:2100]
+    texts = {i: " ; ".join(f"{word} u{i}x{k}@mail.example" for k in range(3)) for i, word in enumerate(words)}
+    texts |= {10_000 + i: f"{word} K{i:04}ABCDE" for i, word in enumerate(words)}
+    shown = {r.doc_id: r.text for r in private_data.mask_private_data(documents(spark, texts)).where("doc_id >= 10000").collect()}
+    assert len(words) == 2100 and shown == {10_000 + i: f"{word} <identifier>" for i, word in enumerate(words)}
+
+
 def test_toxicity_is_learned_from_labels(spark):
     texts = {i: " ".join(invented_words(i, 60) + (["grumblefink"] if i % 4 == 0 else [])) for i in range(400)}
     labelled = documents(spark, texts).selectExpr("doc_id", "text", "int(doc_id % 4 = 0) AS toxic")
