@@ -63,3 +63,20 @@ def coordinate_cells(silver: DataFrame) -> DataFrame:
     return located.groupBy(
         F.floor("latitude").cast("int").alias("cell_lat"), F.floor("longitude").cast("int").alias("cell_lon")
     ).agg(F.count(F.lit(1)).alias("breweries"))
+
+
+def type_mix(gold: DataFrame) -> DataFrame:
+    """How the types share the entries of each state, each country and the whole, per run date.
+
+    ``level`` tells a missing country or state from a subtotal over all of them.
+    """
+    counts = gold.groupingSets(
+        [["run_date", "brewery_type", "country", "state"], ["run_date", "brewery_type", "country"], ["run_date", "brewery_type"]],
+        "run_date", "brewery_type", "country", "state",
+    ).agg(F.grouping_id().alias("summed"), F.sum("brewery_count").alias("brewery_count"))
+    level = F.when(F.col("summed") == 0, "state").when(F.col("summed") == 1, "country").otherwise("total")
+    location = Window.partitionBy("run_date", "level", "country", "state")
+    return counts.withColumn("level", level).select(
+        "run_date", "level", "country", "state", "brewery_type", "brewery_count",
+        (F.col("brewery_count") / F.sum("brewery_count").over(location)).alias("share"),
+    )

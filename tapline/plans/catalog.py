@@ -38,6 +38,12 @@ def _same_location(a: str | None, b: str) -> bool:
     return a is not None and norm(a) == norm(b)
 
 
+def drop_published(spark: SparkSession, full_name: str, kind: str) -> None:
+    """Remove a catalog entry of the given kind (``TABLE`` or ``VIEW``), if there is one; files stay."""
+    if spark.catalog.tableExists(full_name) and (spark.catalog.getTable(full_name).tableType == "VIEW") == (kind == "VIEW"):
+        spark.sql(f"DROP {kind} {full_name}")
+
+
 def publish_table(spark: SparkSession, database: str, table: str, path: str, schema: T.StructType,
                   partitions: tuple[str, ...] = (), fmt: str = "parquet") -> str:
     """Register ``path`` as ``database.table``; create what is absent, sync partitions.
@@ -48,6 +54,7 @@ def publish_table(spark: SparkSession, database: str, table: str, path: str, sch
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
     full = f"{quote(database)}.{quote(table)}"
     stored = partitioned_schema(schema, partitions)
+    drop_published(spark, full, "VIEW")
     if spark.catalog.tableExists(full):
         current = spark.table(full).schema
         if not _same_location(table_location(spark, full), path) or current.simpleString() != stored.simpleString():

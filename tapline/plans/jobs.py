@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from tapline.operators.aggregate import count_by_type_location, preview_rows
 from tapline.operators.clean import REASONS, clean
 from tapline.operators.transform import to_silver
-from tapline.plans.catalog import publish_table
+from tapline.plans.catalog import drop_published, publish_table, quote
 from tapline.plans.lake import (
     LANDED_SCHEMA,
+    LANDING_LOG_SCHEMA,
     Lake,
     land_lines,
     log_landings,
@@ -31,6 +32,7 @@ from tapline.plans.lake import (
     write_raw_records,
     write_snapshot,
 )
+from tapline.plans.versions import PublishedLayer, RefreshFolders, new_refresh, publish_version
 from tapline.sources.bronze import current_landing, json_scan
 from tapline.sources.pages import combined_fetch_status, resumed_records
 from tapline.sources.tables import SourceTables
@@ -81,38 +83,25 @@ def landing_fetch_ids(tables: SourceTables, pages: DataFrame) -> DataFrame:
     )
 
 
-def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None,
-            names: LayerNames | None = None, combined: tuple[DataFrame, DataFrame] | None = None
-            ) -> tuple[DataFrame, DataFrame]:
-    """Validate the pages of each (feed, run_date) and land the complete ones.
+def fetched_lines(tables: SourceTables, pages: DataFrame, combined: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The records of every complete fetch as lines to land, and the landing of each of its shards.
 
-    Returns (status per feed and run date, landed lines of those run dates
-    as read back). A failed shard lands nothing and keeps any bronze it had;
-    each failure is logged with its first failed or missing page. The landed
-    lines are published as a table partitioned by run date and shard.
+    A shard whose source was empty has a landing without lines.
     """
-    spark = tables.spark
-    names = names or LayerNames()
-    pages = tables.directory_pages
-    if run_dates is not None:
-        pages = pages.filter(F.col("run_date").isin([F.lit(d).cast("date") for d in run_dates]))
-    combined = combined or combined_fetch_status(pages)
     final, status = combined
-    records = resumed_records(pages, combined)
     landed_at = final.groupBy("feed", "run_date").agg(F.max("fetched_at").alias("landed_at"))
-    lines = (
-        records.join(landing_fetch_ids(tables, pages), ["feed", "run_date"])
-        .join(landed_at, ["feed", "run_date"])
-        .select("run_date", "feed", "fetch_id", "line_no", "record", "landed_at")
-    )
-    land_lines(lines, lake.landing)
-    landed_shards = (
-        status.filter("succeeded")
-        .select("feed", "run_date")
+    landings = (
+        status.filter("succeeded").select("feed", "run_date")
         .join(landing_fetch_ids(tables, pages), ["feed", "run_date"])
         .join(landed_at, ["feed", "run_date"])
     )
-    log_landings(landed_shards, lake.path("landing_log"))
+    lines = resumed_records(pages, combined).join(landings, ["feed", "run_date"])
+    return lines.select("run_date", "feed", "fetch_id", "line_no", "record", "landed_at"), landings
+
+
+def log_fetches(combined: tuple[DataFrame, DataFrame]) -> None:
+    """Log the records of each complete shard and run date, and where the others failed."""
+    final, status = combined
     # Records per shard come from the page metadata: the ok pages below each end page.
     fetched = (
         final.join(status.filter("succeeded").select("feed", "run_date", "end_page"), ["feed", "run_date"])
@@ -127,13 +116,35 @@ def extract(tables: SourceTables, lake: Lake, run_dates: list | None = None,
     failed = status.filter(~F.col("succeeded"))
     for row in failed.orderBy("run_date", "feed").toLocalIterator():
         log.warning("fetch of %s for %s failed: %s at page %s", row.feed, row.run_date, row.problem, row.bad_page)
-    landed_schema = T.StructType([LANDED_SCHEMA[c] for c in ("fetch_id", "line_no", "record", "landed_at",
-                                                             "run_date", "feed")])
-    publish_table(spark, names.bronze_db, names.landed_table, lake.landing, landed_schema, ("run_date", "feed"),
-                  fmt="json")
+
+
+def extract(tables: SourceTables, lake: Lake, names: LayerNames | None = None) -> tuple[DataFrame, DataFrame]:
+    """Validate the pages of each (feed, run_date) and land the complete ones.
+
+    Returns (status per feed and run date, landed lines of those run dates
+    as read back). A failed shard lands nothing and keeps any bronze it had;
+    each failure is logged with its first failed or missing page. The landed
+    lines are published as a view of the current landings.
+    """
+    spark = tables.spark
+    names = names or LayerNames()
+    pages = tables.directory_pages
+    combined = combined_fetch_status(pages)
+    lines, landings = fetched_lines(tables, pages, combined)
+    land_lines(lines, lake.landing)
+    log_landings(landings, lake.path("landing_log"))
+    log_fetches(combined)
+    keys = ("run_date", "feed")
+    files = publish_table(spark, names.bronze_db, f"{names.landed_table}_stored", lake.landing, LANDED_SCHEMA, keys, fmt="json")
+    current = publish_table(spark, names.bronze_db, f"{names.landed_table}_log", lake.path("landing_log"),
+                            T._parse_datatype_string(LANDING_LOG_SCHEMA), keys)
+    view = f"{quote(names.bronze_db)}.{quote(names.landed_table)}"
+    drop_published(spark, view, "TABLE")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT l.* FROM {files} l LEFT SEMI JOIN {current} c"
+              " ON (l.run_date, l.feed, l.fetch_id, l.landed_at) = (c.run_date, c.feed, c.fetch_id, c.landed_at)")
     dates = pages.select("run_date").distinct()
     landed = read_landed(spark, lake.landing, lake.path("landing_log")).join(dates, "run_date", "left_semi")
-    return status, landed
+    return combined[1], landed
 
 
 def store_bronze(lake: Lake, lines: DataFrame) -> None:
@@ -215,31 +226,55 @@ def check_fetches(tables: SourceTables, pages: DataFrame, run_date: str) -> tupl
     return combined
 
 
+def published_layers(lake: Lake, names: LayerNames, cleaning: bool = False, landed: bool = False) -> list[PublishedLayer]:
+    """The views that a refresh moves together; rejected rows and landed lines only if it has them."""
+    spec = lake.spec
+    layers = [
+        PublishedLayer("bronze", names.bronze_db, names.bronze_table, spec.text_schema, (), "json"),
+        PublishedLayer("silver", names.silver_db, names.silver_table, spec.silver_schema, spec.silver_partitions, lake.fmt),
+        PublishedLayer("gold", names.gold_db, names.gold_table, spec.gold_schema, spec.gold_partitions, lake.fmt),
+    ]
+    if cleaning:
+        rejected = T.StructType([*spec.text_schema.fields, REJECTED_SCHEMA_EXTRA])
+        layers.append(PublishedLayer("rejected", names.silver_db, names.rejected_table, rejected))
+    if landed:
+        layers.append(PublishedLayer("landing", names.bronze_db, names.landed_table, LANDED_SCHEMA, ("run_date", "feed"), "json", True))
+    return layers
+
+
+def refresh_from_lines(spark: SparkSession, fresh: RefreshFolders, lines: DataFrame, run_date: str, names: LayerNames,
+                       cleaning: bool = False, landed: bool = False) -> DataFrame:
+    """Store one run date's lines as bronze, silver and gold in new folders, then publish all as one version."""
+    store_bronze(fresh, current_landing(lines))
+    transform(spark, fresh, lines, run_date, names, cleaning=cleaning, publish=False)
+    gold = aggregate(spark, fresh, names, publish=False)
+    version = publish_version(spark, fresh, run_date, published_layers(fresh, names, cleaning, landed))
+    log.info("published version %s for %s", version, run_date)
+    return gold
+
+
 def refresh(tables: SourceTables, lake: Lake, run_date: str, names: LayerNames | None = None,
             cleaning: bool = False) -> DataFrame:
     """One daily refresh: pages or landed bronze of ``run_date`` to bronze, silver and gold.
 
     Every page is validated before the first write. Each refresh stores its
-    layers in a new folder, and the tables move there only when all of them
-    are complete, so a run that fails leaves the earlier layers as they were.
-    Folders of earlier refreshes stay for those who still read them.
+    landed lines and layers in new folders, and all published layers move
+    there in one step when they are complete, so a run that fails at any step
+    leaves the earlier ones as they were.
     """
     spark = tables.spark
     names = names or LayerNames()
+    fresh = new_refresh(lake)
     pages = tables.directory_pages.filter(F.col("run_date") == F.lit(run_date).cast("date"))
-    if pages.limit(1).count() > 0:
+    from_pages = not pages.isEmpty()
+    if from_pages:
         combined = check_fetches(tables, pages, run_date)
-        _, landed = extract(tables, lake, [run_date], names, combined=combined)
-        lines = landed
+        log_fetches(combined)
+        land_lines(fetched_lines(tables, pages, combined)[0], fresh.landing)
+        lines = read_landed(spark, fresh.landing)
     else:
         lines = tables.bronze_lines_of(run_date)
-    fresh = replace(lake, root=lake.path(f"refreshes/{uuid.uuid4().hex[:12]}"))
-    store_bronze(fresh, current_landing(lines))
-    transform(spark, fresh, lines, run_date, names, cleaning=cleaning, publish=False)
-    gold = aggregate(spark, fresh, names, publish=False)
-    publish_bronze_and_silver(spark, fresh, names, cleaning)
-    publish_gold(spark, fresh, names)
-    return gold
+    return refresh_from_lines(spark, fresh, lines, run_date, names, cleaning, landed=from_pages)
 
 
 MANIFEST_SCHEMA = "run_date date, batch string, finished_at timestamp_ntz"

@@ -39,10 +39,6 @@ def label_of(status: Column, n_elements: Column) -> Column:
     )
 
 
-def page_label(status: Column, body: Column) -> Column:
-    return label_of(status, array_length(body))
-
-
 def labelled_responses(pages: DataFrame) -> DataFrame:
     """Every response's metadata with its label and element count; the body stays behind."""
     counted = pages.select(*PAGE_COLUMNS, array_length(F.col("body")).cast("int").alias("_n"))
@@ -164,7 +160,8 @@ def element_texts(body: Column) -> Column:
     return F.when(kinds.isNull(), texts).otherwise(F.zip_with(texts, kinds, as_json))
 
 
-def _explode_elements(final: DataFrame, keep: list[str]) -> DataFrame:
+def explode_elements(final: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per element of each ``body``, with its 1-based ``position`` and JSON text ``record``."""
     return final.select(*keep, F.posexplode(element_texts(F.col("body"))).alias("_pos", "record")).withColumn(
         "position", (F.col("_pos") + 1).cast("int")
     ).drop("_pos")
@@ -177,7 +174,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     usable = final.join(ends, "fetch_id").filter(
         (F.col("label") == "ok") & (F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
     )
-    return _explode_elements(with_bodies(pages, usable), ["fetch_id", "feed", "run_date", "page"]).select(
+    return explode_elements(with_bodies(pages, usable), ["fetch_id", "feed", "run_date", "page"]).select(
         "fetch_id", "feed", "run_date", "page", "position", "record"
     )
 
@@ -240,7 +237,7 @@ def resumed_records(pages: DataFrame, combined: tuple[DataFrame, DataFrame] | No
     ).drop("n_elements")
     chosen = usable.select(*keys, "page", "fetch_id", "fetched_at")
     numbered = with_bodies(pages, chosen).join(offsets, [*keys, "page"])
-    return _explode_elements(numbered, [*keys, "page", "page_offset"]).select(
+    return explode_elements(numbered, [*keys, "page", "page_offset"]).select(
         *keys,
         (F.col("page_offset") + F.col("position")).cast("long").alias("line_no"),
         "page",

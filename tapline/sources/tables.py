@@ -1,7 +1,8 @@
 """Access to the stored source tables of a fetch history.
 
 ``fetch_runs`` has one row per fetch attempt, ``directory_pages`` one row per
-HTTP response and ``bronze_lines`` one row per line of a landed bronze file.
+HTTP response, as does ``archived_pages`` for run dates that have landed, and
+``bronze_lines`` one row per line of a landed bronze file.
 They are Parquet tables below one folder; column pruning and filters reach
 the scan because every reader below is a plain ``spark.read.parquet``.
 """
@@ -31,6 +32,10 @@ class SourceTables:
     def directory_pages(self) -> DataFrame:
         return self.table("directory_pages")
 
+    @property
+    def archived_pages(self) -> DataFrame:
+        return self.table("archived_pages")
+
     @property
     def bronze_lines(self) -> DataFrame:
         return self.table("bronze_lines")

@@ -6,8 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tapline.plans import jobs
-from tapline.plans.catalog import table_location
+from tapline.plans import jobs, versions
 from tapline.plans.lake import Lake
 from tapline.sources.tables import SourceTables
 
@@ -64,23 +63,47 @@ def test_refresh_from_pages(spark, run_dir):
     assert spark.table("rf_silver.breweries").filter(F.col("ingestion_date") == DAY).count() == 6
 
 
-@pytest.mark.parametrize("layer", ["silver", "gold"])
-def test_failed_refresh_leaves_every_layer(spark, run_dir, monkeypatch, layer):
+def test_a_refresh_that_fails_at_any_step_changes_no_layer(spark, run_dir, monkeypatch):
     root = run_dir("failing-sources")
     write_sources(spark, root)
     tables, lake = SourceTables(spark, root), Lake(run_dir("failing-lake"))
     names = jobs.LayerNames(bronze_db="ff_bronze", silver_db="ff_silver", gold_db="ff_gold")
-    stored = ["ff_bronze.breweries_raw", "ff_silver.breweries", "ff_gold.breweries_by_type_location"]
+    stored = ["ff_bronze.breweries_raw", "ff_bronze.landed_lines", "ff_silver.breweries", "ff_gold.breweries_by_type_location"]
     jobs.refresh(tables, lake, DAY.isoformat(), names)
-    before = [(table_location(spark, t), sorted(map(str, spark.table(t).collect()))) for t in stored]
-    write = jobs.write_snapshot
-
-    def fail_on_layer(df, path, *layout):
-        if path.endswith(layer):
-            raise OSError("disk full")
-        write(df, path, *layout)
-
-    monkeypatch.setattr(jobs, "write_snapshot", fail_on_layer)
-    with pytest.raises(OSError, match="disk full"):
-        jobs.refresh(tables, lake, DAY.isoformat(), names, cleaning=True)
-    assert [(table_location(spark, t), sorted(map(str, spark.table(t).collect()))) for t in stored] == before
+    shown = lambda: [sorted(map(str, spark.table(t).collect())) for t in stored]
+    before = shown()
+    assert all(before)
+
+    def broken(*args, **options):
+        raise OSError("disk full")
+
+    steps = [(jobs, "land_lines"), (jobs, "store_bronze"), (jobs, "to_silver"), (jobs, "count_by_type_location"),
+             (jobs, "publish_version"), (versions, "_point_to")]
+    for module, step in steps:
+        with monkeypatch.context() as patch:
+            patch.setattr(module, step, broken)
+            with pytest.raises(OSError, match="disk full"):
+                jobs.refresh(tables, lake, DAY.isoformat(), names, cleaning=True)
+        assert shown() == before, step
+
+
+def test_earlier_versions_stay_readable_and_can_be_restored(spark, run_dir):
+    lake = Lake(run_dir("version-lake"))
+    names = jobs.LayerNames(bronze_db="vv_bronze", silver_db="vv_silver", gold_db="vv_gold")
+    at = dt.datetime(2026, 2, 1, 2, 0)
+
+    def publish(day, ids):
+        # Directory records made up for the test.
+        lines = [(day, "f1", 1, n + 1, json.dumps({"id": i, "country": "X"}), at) for n, i in enumerate(ids)]
+        jobs.refresh_from_lines(spark, versions.new_refresh(lake), spark.createDataFrame(lines, LINES), day.isoformat(), names)
+
+    ids = lambda rows: sorted(r.id for r in rows.select("id").collect())
+    publish(DAY, "ab")
+    publish(BAD_DAY, "c")
+    silver = jobs.published_layers(lake, names)[1]
+    assert ids(spark.table("vv_silver.breweries")) == ["c"]
+    assert ids(versions.read_version(spark, lake, silver, 1)) == ["a", "b"]
+    assert versions.restore_version(spark, lake, 1, names.bronze_db) == 3
+    assert ids(spark.table("vv_silver.breweries")) == ["a", "b"] == ids(spark.table("vv_bronze.breweries_raw"))
+    with pytest.raises(ValueError, match="no version 9"):
+        versions.restore_version(spark, lake, 9, names.bronze_db)
