@@ -24,8 +24,10 @@ from tapline.llm.text_arrays import ALPHANUMERIC, in_chunks, lookup, ragged, spa
 WINDOW_WORDS = 13
 #: A document is contaminated from this share of its words on: one in ...
 CONTAMINATED_ONE_IN = 20
-#: A loose match has this many of an item's rarest words within so many words of the rarest.
-NEAR_WORDS, NEAR_REACH = 4, 25
+#: A loose match has this share of an item's rarest words, of which it counts so many.
+NEAR_SHARE, NEAR_WORDS = 0.75, 8
+#: They may be out of place against each other by this share of the item's length.
+NEAR_SHIFT = 0.25
 #: Words of benchmark items that are searched in one pass over the documents.
 BLOCK_WORDS = 2_000_000
 SEGMENT_BYTES = 4 << 20
@@ -63,8 +65,8 @@ def _blocks(items: DataFrame) -> Iterator[Items]:
 
 
 def _document_starts(n_words: np.ndarray) -> np.ndarray:
-    """Where each document's positions start: so far apart that no match reaches the next document."""
-    return np.concatenate([[0], np.cumsum(n_words.astype(np.int64) + NEAR_REACH + 1)])
+    """Where each document's positions start: with a gap, so that no phrase reaches the next document."""
+    return np.concatenate([[0], np.cumsum(n_words.astype(np.int64) + 1)])
 
 
 def _known_words(batch: pa.RecordBatch, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,18 +139,26 @@ def _phrase(postings: _Postings, slots: np.ndarray, order: np.ndarray) -> np.nda
     return starts
 
 
-def _near(postings: _Postings, slots: np.ndarray) -> np.ndarray:
-    """Places of the first word that have all the others within reach."""
-    places = postings.of(slots[0])
-    for slot in slots[1:]:
-        other = postings.of(slot)
-        after = np.searchsorted(other, places)
-        gap = np.minimum(
-            np.where(after < len(other), other[np.minimum(after, len(other) - 1)] - places, NEAR_REACH + 1),
-            np.where(after > 0, places - other[np.maximum(after - 1, 0)], NEAR_REACH + 1),
-        )
-        places = places[gap <= NEAR_REACH]
-    return places
+def _near(postings: _Postings, slots: np.ndarray, offsets: np.ndarray, first: np.ndarray, shift: int) -> np.ndarray:
+    """Documents that hold most of an item's rarest words about as far from each other as the item does.
+
+    ``slots`` are the lists of those words, from the rarest on, and
+    ``offsets`` their places in the item. If so few may be missing, one of the
+    first words is there, and only places of those are tried.
+    """
+    needed = int(np.ceil(NEAR_SHARE * len(slots)))
+    tried = [(postings.of(s), o) for s, o in zip(slots[: len(slots) - needed + 1], offsets, strict=False) if s >= 0]
+    places = np.concatenate([np.zeros(0, np.int64), *(at for at, _ in tried)]).astype(np.int64)
+    starts = places - np.repeat([o for _, o in tried], [len(at) for at, _ in tried]).astype(np.int64)
+    docs = np.searchsorted(first, places, "right") - 1
+    present = np.zeros(len(places), np.int64)
+    for slot, offset in zip(slots, offsets, strict=True):
+        if slot >= 0:
+            low = np.maximum(starts + offset - shift, first[docs])
+            high = np.minimum(starts + offset + shift, first[docs + 1] - 1)
+            at = postings.of(slot)
+            present += np.searchsorted(at, high, "right") > np.searchsorted(at, low)
+    return np.unique(docs[present >= needed])
 
 
 def _search(items: Items, frequency: np.ndarray):
@@ -174,11 +184,22 @@ def _search(items: Items, frequency: np.ndarray):
     return search
 
 
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, joined where they overlap or touch."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and joined[-1][1] >= start:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def _matches(postings: _Postings, n_words: np.ndarray, items: Items, frequency: np.ndarray) -> tuple[dict, dict]:
     first = _document_starts(n_words)
     slots = postings.slots(items.words)
     absent = np.concatenate([[0], np.cumsum(slots < 0)])
-    exact: dict[int, list] = {}
+    spans: dict[tuple[int, str], list] = {}
     near: dict[int, list] = {}
     for item, start, end in zip(items.ids, items.first[:-1], items.first[1:], strict=True):
         size = min(WINDOW_WORDS, end - start)
@@ -191,17 +212,14 @@ def _matches(postings: _Postings, n_words: np.ndarray, items: Items, frequency:
         hits = np.unique(np.concatenate(found))
         docs = np.searchsorted(first, hits, "right") - 1
         for doc, hit in zip(docs.tolist(), (hits - first[docs]).tolist(), strict=True):
-            spans = exact.setdefault(doc, [])
-            if spans and spans[-1]["item_id"] == item and spans[-1]["end"] >= hit:
-                spans[-1]["end"] = hit + int(size)
-            else:
-                spans.append({"item_id": item, "start": hit, "end": hit + int(size)})
+            spans.setdefault((doc, item), []).append((hit, hit + int(size)))
         rare = np.unique(items.words[start:end], return_index=True)[1] + start
         rare = rare[np.argsort(frequency[rare], kind="stable")][:NEAR_WORDS]
-        if len(rare) == NEAR_WORDS and (slots[rare] >= 0).all():
-            places = _near(postings, slots[rare])
-            for doc in np.unique(np.searchsorted(first, places, "right") - 1).tolist():
-                near.setdefault(doc, []).append(item)
+        for doc in _near(postings, slots[rare], rare - start, first, int(NEAR_SHIFT * (end - start))).tolist():
+            near.setdefault(doc, []).append(item)
+    exact: dict[int, list] = {}
+    for (doc, item), found in spans.items():
+        exact.setdefault(doc, []).extend({"item_id": item, "start": a, "end": b} for a, b in _merged(found))
     return exact, near
 
 
@@ -210,8 +228,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``exact`` lists spans of words that repeat at least ``WINDOW_WORDS``
     consecutive words of an item of ``benchmark(item_id, text)``, or a shorter
-    item whole. ``near`` lists items of which the rarest words stand close
-    together in any order. Null or empty texts have no words and no matches;
+    item whole. ``near`` lists items of which most of the rarest words stand
+    about as far from each other as in the item, so that edited copies count.
+    Null or empty texts have no words and no matches;
     items without an id or words are ignored, and items that repeat an id
     count as one.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -140,25 +141,34 @@ class NoticeAutomaton:
         return phrases, matches
 
     def chains(self, matches: list[tuple[int, int, int]]) -> list[dict]:
-        """Spans in which matches follow one another as in a template."""
-        open_: dict[int, list[int]] = {}
-        closed = []
+        """Spans in which matches follow one another as in a template.
+
+        Each match ends the chain that covers most, which may begin with the
+        match itself. Where chains of one template overlap, the best one counts.
+        """
+        chains: dict[int, list[tuple[int, int, int, int]]] = {}
         for start, end, state in matches:
             for number, place in self.states[state].places.items():
-                chain = open_.get(number)
-                fresh = chain and min(end - max(start, chain[1]), place - chain[2])
-                if chain and start - chain[1] <= GAP_WORDS and fresh > 0:
-                    chain[1:] = [end, place, chain[3] + fresh]
-                    continue
-                if chain:
-                    closed.append((number, chain))
-                open_[number] = [start, end, place, end - start]
+                known = chains.setdefault(number, [])
+                covered, begin = end - start, start
+                for other in reversed(known):
+                    if start - other[1] > GAP_WORDS:
+                        break
+                    fresh = min(end - max(start, other[1]), place - other[2])
+                    if fresh > 0 and other[3] + fresh > covered:
+                        covered, begin = other[3] + fresh, other[0]
+                known.append((begin, end, place, covered))
         spans = []
-        for number, (start, end, _, covered) in [*closed, *open_.items()]:
-            share = covered / len(self.sequences[number])
-            if share >= LEAST_COVERED:
-                spans.append({"label": self.labels[number], "start": start, "end": end, "covered": min(1.0, share)})
-        return spans
+        for number, known in chains.items():
+            taken: list[tuple[int, int]] = []
+            size = len(self.sequences[number])
+            enough = [c for c in known if c[3] >= LEAST_COVERED * size]
+            for begin, end, _, covered in sorted(enough, key=lambda c: (-c[3], c[1] - c[0], c[0])):
+                at = bisect(taken, (begin, end))
+                if (not at or taken[at - 1][1] <= begin) and (at == len(taken) or end <= taken[at][0]):
+                    taken.insert(at, (begin, end))
+                    spans.append({"label": self.labels[number], "start": begin, "end": end, "covered": min(1.0, covered / size)})
+        return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"]))
 
 
 def _scan(automaton: NoticeAutomaton):

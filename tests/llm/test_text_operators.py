@@ -90,6 +90,54 @@ def test_benchmark_passages_are_found_where_they_stand(spark, monkeypatch):
         assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.contaminated) for r in found} == expected
 
 
+def test_contamination_equals_a_search_for_every_window(spark):
+    draw = np.random.default_rng(2)
+    items = [(str(i % 25), " ".join(invented_words(i, 3 + i))) for i in range(30)] + [("3", invented_words(3, 6)[0]), (None, "x"), ("9", None)]
+    texts = {i: " ".join(invented_words(500 + i, 30) + items[draw.integers(30)][1].upper().split()[i % 4 :] * 2) for i in range(60)}
+    texts |= {100: None, 101: "", 102: " ".join(t for _, t in items[:30]) * 30}
+
+    def expected(text):
+        words, hit, found = (text or "").lower().split(), set(), set()
+        for item, passage in items:
+            passage = passage.lower().split() if passage and item else []
+            size = min(13, len(passage))
+            windows = {tuple(passage[i : i + size]) for i in range(len(passage) - size + 1)} if size else ()
+            for at in range(len(words) - size + 1):
+                if size and tuple(words[at : at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    found.add(item)
+        return len(words), len(hit), len(found), bool(hit) and 20 * len(hit) >= len(words)
+
+    rows = documents(spark, texts)
+    judged = contamination.judge_contamination(rows.unionByName(rows), spark.createDataFrame(items, "item_id string, text string"))
+    got = judged.collect()
+    assert len(got) == 2 * len(texts)
+    assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.contaminated) for r in got} == {i: expected(t) for i, t in texts.items()}
+    assert contamination.judge_contamination(rows.limit(0), spark.createDataFrame(items, "item_id string, text string")).count() == 0
+
+
+def test_edited_copies_of_items_are_near(spark):
+    item, short = invented_words(1, 50), ["alpha", "beta"]
+    edited = [w for k, w in enumerate(item) if k % 9] + ["end"]
+    texts = {1: " ".join(item), 2: " ".join(["so"] * 40 + edited), 3: " ".join(item[:20]), 4: "now alpha beta", 5: "alpha " + "so " * 30 + "beta", 6: None}
+    items = spark.createDataFrame([("long", " ".join(item)), ("short", " ".join(short))], "item_id string, text string")
+    got = {r.doc_id: r.near for r in contamination.benchmark_matches(documents(spark, texts), items).collect()}
+    assert got == {1: ["long"], 2: ["long"], 3: [], 4: ["short"], 5: [], 6: []}
+
+
+def test_a_heading_before_a_notice_hides_nothing(spark):
+    notice = dict(licenses.TEMPLATES)
+    texts = {i: f"{heading}\n{notice[label]}" for i, (heading, label) in enumerate([
+        ("Apache License", "apache-2"), ("GNU General Public License", "gpl-3"), ("The MIT License", "mit-release"),
+        ("License", "mit-notice"), ("Licensed under the", "apache-notice"),
+    ])}
+    texts |= {10: " ".join([notice["apache-2"]] * 500), 11: ""}
+    got = {r.doc_id: r.spans for r in licenses.find_notices(documents(spark, texts)).collect()}
+    labels = ["apache-2", "gpl-3", "mit-release", "mit-notice", "apache-notice"]
+    assert all(label in [s.label for s in got[i] if s.covered == 1] for i, label in enumerate(labels))
+    assert [(s.start, s.end) for s in got[10] if s.label == "apache-2"] == [(8 * k, 8 * k + 8) for k in range(500)] and not got[11]
+
+
 def test_licence_notices_are_found_despite_changes(spark):
     texts = {1: "Some code. Licensed under the Apache License, Version 2.0.", 2: "cc by cc BY", 3: None, 4: "the license",
              5: "Permission is hereby given, free of charge, to any person obtaining a copy of this software and associated"
