@@ -36,6 +36,8 @@ LEAST_SEEDS, TRUSTED = 3, 0.5
 CONFIDENT = 0.8
 #: Patterns and identifiers are scored so many times before further patterns are looked for.
 ROUNDS = 3
+#: Matches of a text are placed in blocks of so many, since each step copies those of its block.
+BLOCK = 64
 #: Candidates in a common pattern are dealt over so many keys.
 SALTS = 16
 
@@ -80,9 +82,25 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
         spans = F.when(valid, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
+    def length(total: Column, part: Column) -> Column:
+        return total + F.char_length(part["before"]) + F.coalesce(F.char_length(part["found"]), F.lit(0))
+
+    def place(blocks: Column) -> Column:
+        ends = F.aggregate(
+            blocks, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(F.aggregate(block, F.element_at(ends, -1), length)))
+        )
+        return F.flatten(F.transform(
+            F.arrays_zip(blocks.alias("parts"), F.slice(ends, 1, F.size(blocks)).alias("at")),
+            lambda b: F.aggregate(b["parts"], F.struct(b["at"].alias("at"), none.alias("spans")), add, lambda done: done["spans"]),
+        ))
+
+    def in_blocks(split: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(split), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.slice(split, start, BLOCK))
+
     none = F.array().cast(_SPANS)
-    split = F.flatten(F.transform(F.array(F.split(text, pattern, -1)), parts))
-    spans = F.aggregate(split, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    split = F.transform(F.array(F.split(text, pattern, -1)), parts)
+    spans = F.flatten(F.transform(F.transform(split, in_blocks), place))
     likely = F.contains(text, F.lit(_HINTS[kind])) if kind in _HINTS else text.rlike(pattern)
     return F.when(likely, spans).otherwise(none)
 
@@ -166,10 +184,13 @@ def mask_private_data(documents: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together, under the kind of the first. Null
     texts stay null, and other columns stay as they are, whatever their names.
-    Only texts with candidates are joined to what was learned.
+    Texts are searched once and stored with what was found. Only those with
+    candidates are joined to what was learned.
     """
-    digest = F.sha2("text", 256).alias("digest")
-    found = store(with_entities(documents.select("text")).select(digest, "entities", "candidates"), "private-spans")
+    whole = documents.select(F.struct("*").alias("document"), "text")
+    found = store(
+        with_entities(whole).select("document", "text", "entities", "candidates", F.sha2("text", 256).alias("digest")), "private-spans"
+    )
     learned = _learned(found, learn_patterns(found))
     names = F.array(*(F.lit(f"<{kind}>") for kind in KINDS))
 
@@ -186,10 +207,8 @@ def mask_private_data(documents: DataFrame) -> DataFrame:
         "spans", start, replace,
         lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))),
     )
-    whole = documents.select(F.struct("*").alias("document"), "text")
-    open_to_doubt = F.coalesce(F.col("text").cast("string").rlike(_IDENTIFIER), F.lit(False))
-    clear = with_entities(whole.where(~open_to_doubt)).withColumn("spans", F.col("entities"))
-    marked = _with_spans(with_entities(whole.where(open_to_doubt)).select("*", digest), learned).select(*clear.columns).unionByName(clear)
+    clear = found.where(F.size("candidates") == 0).withColumn("spans", F.col("entities"))
+    marked = _with_spans(found.where(F.size("candidates") > 0), learned).select(*clear.columns).unionByName(clear)
     text = F.when(F.col("document.text").isNull(), F.lit(None)).when(F.size("spans") > 0, rest).otherwise(F.col("text"))
     return marked.select(*(text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in documents.columns))
 

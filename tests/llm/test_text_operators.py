@@ -230,3 +230,12 @@ def test_toxicity_is_learned_from_labels(spark):
     untrained = toxicity.train_toxicity(labelled.limit(0))
     assert toxicity.score_toxicity(documents(spark, {1: "a"}), untrained).count() == 1
     assert re.fullmatch(r"doc_id bigint, score double", ", ".join(" ".join(x) for x in toxicity.score_toxicity(labelled, model).dtypes))
+
+
+def test_a_text_with_thousands_of_addresses_is_masked_whole(spark):
+    # made-up addresses
+    addresses = [f"u{i}@mail.example" for i in range(3000)]
+    text = " é ".join(addresses)
+    found = private_data.with_entities(documents(spark, {1: text})).select("entities").first().entities
+    assert [(text[s.start : s.end], s.found) for s in found] == [(a, a) for a in addresses]
+    assert private_data.mask_private_data(documents(spark, {1: text})).first().text == " é ".join(["<email>"] * 3000)
