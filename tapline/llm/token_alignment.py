@@ -20,11 +20,11 @@ from tapline.llm.text_arrays import Words, in_chunks, lookup, ragged, spans_to_i
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text that a task aligns at a time. Larger chunks repeat more words, which are encoded once.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 #: Distinct words whose tokens a task remembers; beyond that it starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 #: Links of a block of documents, which share one list of distinct id pairs; a longer document is a block of its own.
-BLOCK_LINKS = 2_000_000
+BLOCK_LINKS = 1_000_000
 
 #: How byte-level tokenizers split texts before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
