@@ -6,6 +6,8 @@ one JSON value when wrapping it in brackets yields a one-element array, and
 wrapping it together with a second value an array of two: a trailing comma,
 an extra token or cut-short text makes the first array invalid or longer, and
 a stray closing bracket, which ends the array early, makes the second shorter.
+They also accept single-quoted strings, which aren't JSON: such a text has a
+single quote outside its double-quoted strings.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def is_blank(text: Column) -> Column:
@@ -22,11 +23,21 @@ def is_blank(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*$"), F.lit(True))
 
 
+def _has_single_quoted(text: Column) -> Column:
+    """True when a single quote stands where a string could begin, outside all double-quoted strings.
+
+    Most texts don't have one at such a place, and only the others are searched in full.
+    """
+    strings = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    suspect = text.contains("'") & text.rlike(r"(?:^|[\[{,:])\s*'")
+    return F.when(suspect, F.regexp_replace(text, strings, "").contains("'")).otherwise(False)
+
+
 def is_single_json_value(text: Column) -> Column:
     """True when the whole text, white space aside, is exactly one JSON value."""
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+    return F.coalesce((alone == 1) & (followed == 2) & ~_has_single_quoted(text), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
@@ -34,16 +45,6 @@ def is_json_object(text: Column) -> Column:
     return is_single_json_value(text) & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
-def declared_fields(text: Column, schema: T.StructType) -> Column:
-    """Struct of the declared keys of a JSON object line; all NULL otherwise.
-
-    Keys match case-sensitively, string values keep their decoded text,
-    other values keep their JSON text and undeclared keys are dropped.
-    """
-    parsed = F.from_json(text, schema)
-    return F.when(is_json_object(text), parsed)
-
-
 # A JSON number (RFC 8259 grammar).
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 

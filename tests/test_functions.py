@@ -14,6 +14,11 @@ def test_json_line_shapes(spark):
         '{"id":"a","name":': (False, False),
         '"message"': (True, False),
         "123": (True, False),
+        "{'id':'a'}": (False, False),
+        """{"id": 'a'}""": (False, False),
+        """['a']""": (False, False),
+        """{"id":"a, 'b'","name":"O'Brien: \\", 'x'"}""": (True, True),
+        '{"id":"' + "a'\\u00e9" * 20_000 + """, 'b'"}""": (True, True),
         "[": (False, False),
         "]": (False, False),
         "[]": (True, False),
