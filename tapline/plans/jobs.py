@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -277,14 +278,18 @@ def refresh(tables: SourceTables, lake: Lake, run_date: str, names: LayerNames |
     return refresh_from_lines(spark, fresh, lines, run_date, names, cleaning, landed=from_pages)
 
 
+#: Batches of run dates that a backfill works on at the same time.
+BATCHES_AT_ONCE = 4
 MANIFEST_SCHEMA = "run_date date, batch string, finished_at timestamp_ntz"
 
 
 def backfill(tables: SourceTables, lake: Lake, dates_per_job: int | None = 1) -> DataFrame:
     """Rebuild silver and gold for every landed run date into history tables.
 
-    Pending run dates are processed one at a time, or ``dates_per_job``
-    together (None: all); a run that stops keeps the ones it finished.
+    Pending run dates are processed one by one, or ``dates_per_job`` together
+    (None: all), with ``BATCHES_AT_ONCE`` such batches under way, since a date's
+    many small steps leave most of a cluster idle. A run that stops keeps the
+    dates it finished.
     History is partitioned by run date only, the key its readers filter on;
     values that the snapshot layouts keep in partition folders get the same
     treatment here ('' reads back as NULL), so a date's history rows equal
@@ -302,8 +307,13 @@ def backfill(tables: SourceTables, lake: Lake, dates_per_job: int | None = 1) ->
     dates = [r.run_date for r in tables.bronze_lines.select("run_date").distinct().orderBy("run_date").collect()]
     pending = [d for d in dates if d not in finished]
     step = dates_per_job or max(len(pending), 1)
-    for start in range(0, len(pending), step):
-        part = pending[start:start + step]
+    parts = [pending[start:start + step] for start in range(0, len(pending), step)]
+
+    failures: list[BaseException] = []
+
+    def build(part: list) -> str | None:
+        if failures:
+            return None
         batch = uuid.uuid4().hex[:12]
         lines = tables.bronze_lines.filter(F.col("run_date").isin(part))
         scan = json_scan(current_landing(lines), spec)
@@ -316,8 +326,19 @@ def backfill(tables: SourceTables, lake: Lake, dates_per_job: int | None = 1) ->
         gold = stored.groupBy("run_date", *spec.group_keys).agg(F.count(F.lit(1)).alias(spec.count_column))
         write_snapshot(as_partition_values(gold, spec.gold_partitions), lake.path(f"history/gold/batch={batch}"),
                        ("run_date",), lake.fmt)
-        done = spark.createDataFrame([(d, batch) for d in part], "run_date date, batch string")
-        done.withColumn("finished_at", F.localtimestamp()).write.mode("append").parquet(manifest_path)
+        return batch
+
+    with ThreadPoolExecutor(BATCHES_AT_ONCE) as pool:
+        running = {pool.submit(build, part): part for part in parts}
+        for ended in as_completed(running):
+            # after a failure, batches under way are still recorded, and the others are left for the next run
+            if ended.exception():
+                failures.append(ended.exception())
+            elif ended.result():
+                done = spark.createDataFrame([(d, ended.result()) for d in running[ended]], "run_date date, batch string")
+                done.withColumn("finished_at", F.localtimestamp()).write.mode("append").parquet(manifest_path)
+    if failures:
+        raise failures[0]
     return read_history(spark, lake, "gold")
 
 

@@ -156,6 +156,7 @@ def test_backfill_resumes_without_touching_finished_dates(spark, lake, data_dir,
         write(df, path, *layout)
 
     monkeypatch.setattr(jobs, "write_snapshot", fail_on_fourth_date)
+    monkeypatch.setattr(jobs, "BATCHES_AT_ONCE", 1)
     with pytest.raises(OSError, match="disk full"):
         jobs.backfill(tables, lake)
     monkeypatch.undo()
@@ -174,6 +175,28 @@ def test_backfill_resumes_without_touching_finished_dates(spark, lake, data_dir,
     assert silver.count() == full.agg(F.sum("brewery_count")).first()[0]
 
 
+def test_a_failed_date_leaves_the_dates_beside_it(spark, lake, data_dir, monkeypatch):
+    from tapline.sources.tables import SourceTables
+
+    tables = SourceTables(spark, f"{data_dir}/sf0.001")
+    last = tables.bronze_lines.agg(F.max("run_date")).first()[0]
+    type_rows = jobs.current_landing
+
+    def fail_on_last_date(lines):
+        if lines.filter(F.col("run_date") == last).count():
+            raise OSError("disk full")
+        return type_rows(lines)
+
+    monkeypatch.setattr(jobs, "current_landing", fail_on_last_date)
+    with pytest.raises(OSError, match="disk full"):
+        jobs.backfill(tables, lake)
+    finished = {r.run_date for r in jobs.read_history(spark, lake, "gold").select("run_date").distinct().collect()}
+    landed = {r.run_date for r in tables.bronze_lines.select("run_date").distinct().collect()}
+    assert finished == landed - {last}
+    monkeypatch.undo()
+    assert {r.run_date for r in jobs.backfill(tables, lake).select("run_date").distinct().collect()} == landed
+
+
 def test_read_snapshot_restores_declared_order(spark, lake):
     names = jobs.LayerNames(silver_db="r_silver", gold_db="r_gold", bronze_db="r_bronze")
     jobs.transform(spark, lake, edge_lines(spark), RUN_DATE, names, publish=False)
