@@ -85,7 +85,7 @@ def _rarest_first(sets: DataFrame) -> Column:
     The search relies only on all fingerprints being sorted alike. How well
     common hashes are known decides how many pairs it has to look at.
     """
-    drawn = sets.where(F.pmod("node", F.lit(DRAWN_ONE_IN)) == 0).select(F.explode("spots").alias("spot"))
+    drawn = sets.where(F.pmod(F.xxhash64("node"), F.lit(DRAWN_ONE_IN)) == 0).select(F.explode("spots").alias("spot"))
     common = drawn.groupBy("spot").count().where("count > 1").orderBy(F.desc("count"), "spot").limit(COMMON).collect()
     ranks = bytearray(SLOTS)
     for spot, count in reversed(common):
@@ -95,8 +95,33 @@ def _rarest_first(sets: DataFrame) -> Column:
     return F.transform(F.sort_array(ranked), lambda r: r["spot"])
 
 
-def _likely_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of nodes, among them all that share half of their hashes; ``b`` has as many as ``a`` or more.
+def _parities(spot_set: Column) -> list[Column]:
+    """256 bits of a fingerprint in four numbers. Each hash flips one bit, so bits that differ between two show hashes they don't share."""
+
+    def flipped(word: int) -> Column:
+        return F.aggregate(spot_set, F.lit(0).cast("long"), lambda bits, s: F.when(
+            F.shiftright(s, 6).bitwiseAND(3) == word, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63)))
+        ).otherwise(bits))
+
+    return [flipped(word).alias(f"bits_{word}") for word in range(4)]
+
+
+def _possible(a: str, b: str) -> Column:
+    """Whether two fingerprints can share half of their hashes, by sizes and parities, given as columns that start with ``a`` and ``b``.
+
+    Those that do have at most a third of the sum of their sizes unshared.
+    """
+    n, m = F.col(f"{a}n"), F.col(f"{b}n")
+    unshared = sum((F.bit_count(F.col(f"{a}bits_{w}").bitwiseXOR(F.col(f"{b}bits_{w}"))) for w in range(4)), F.lit(0))
+    return (2 * F.least(n, m) >= F.greatest(n, m)) & (3 * unshared <= n + m)
+
+
+def _named(frame: DataFrame, start: str, *kept: str) -> DataFrame:
+    return frame.select(*(F.col(c).alias(c if c in kept else start + c) for c in frame.columns))
+
+
+def _entries(sets: DataFrame) -> DataFrame:
+    """``key, node``: any two nodes that share half of their hashes have a key in common.
 
     Fingerprints are partitioned by the bit length of their size, their level.
     Two that share half of all their hashes are on one level or on neighbouring
@@ -104,51 +129,72 @@ def _likely_pairs(sets: DataFrame) -> DataFrame:
     must share, the fewer of the rarest suffice.
     """
     n, level = F.col("n"), F.char_length(F.bin("n"))
-    rarest = F.slice(_rarest_first(sets), 1, F.floor(n / 2).cast("int") + 1)
-    ordered = store(sets.select("node", "n", level.alias("level"), rarest.alias("rarest")), "rare-hashes")
 
     def keys(count: Column, at: Column) -> Column:
         return F.transform(F.slice("rarest", 1, count.cast("int")), lambda s: s.cast("long") * 64 + at)
 
-    here = F.col("level")
-    upwards = keys(F.floor((2 * n - F.pow(F.lit(2), here)) / 3) + 1, here + 1)
-    smaller = ordered.select(F.explode(F.concat(keys(F.floor(n / 3) + 1, here), upwards)).alias("key"), F.struct("n", "node").alias("a"))
-    larger = ordered.select(F.explode(keys(F.floor(n / 2) + 1, here)).alias("key"), F.struct("n", "node").alias("b"))
-    fits = (F.col("a") < F.col("b")) & (F.col("b.n") <= 2 * F.col("a.n"))
-    return smaller.join(larger, "key").where(fits).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    upwards = keys(F.floor((2 * n - F.pow(F.lit(2), level)) / 3) + 1, level + 1)
+    return sets.select("node", "n", _rarest_first(sets).alias("rarest")).select(
+        F.explode(F.concat(keys(F.floor(n / 2) + 1, level), upwards)).alias("key"), "node"
+    )
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs(u, v)`` of nodes that share half of their hashes."""
+    of = sets.select("node", "spots")
+    return (
+        pairs.join(of.toDF("u", "spots_u"), "u").join(of.toDF("v", "spots_v"), "v")
+        .where(likeness(F.col("spots_u"), F.col("spots_v")) >= LINKED_FROM).select("u", "v").distinct()
+    )
+
+
+def _links_across(buckets: DataFrame, bounds: DataFrame, groups: DataFrame) -> DataFrame:
+    """Possible links ``u, v`` between nodes of a bucket that are in different groups so far.
+
+    Members of the group of the bucket's smallest node aren't compared with each other.
+    """
+    placed = buckets.join(
+        bounds.join(groups.toDF("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node")), "node"
+    )
+    centres = placed.where("node = hub").groupBy("key").agg(F.min("component").alias("centre"))
+    members = store(
+        placed.join(centres, "key").withColumn("outside", F.col("component") != F.col("centre")).drop("hub", "centre"), "bucket-members"
+    )
+    x, y = _named(members.where("outside"), "x_", "key"), _named(members, "y_", "key")
+    once = F.expr("x_component <> y_component AND (NOT y_outside OR x_node > y_node)")
+    return x.join(y, "key").where(once & _possible("x_", "y_")).select(F.col("x_node").alias("u"), F.col("y_node").alias("v")).distinct()
 
 
 def fingerprint_classes(documents: DataFrame) -> DataFrame:
-    """``doc_id, class_id, n_links`` for every row of ``documents(doc_id, text)`` that has an id.
+    """``doc_id, class_id`` for every row of ``documents(doc_id, text)`` that has an id.
 
     Documents are linked when their fingerprints share half of all their hashes
-    or more, wherever they stand. ``n_links`` counts a document's links, and
-    ``class_id`` is the smallest id that links lead to. Equal fingerprints are
-    compared with others once.
+    or more, wherever they stand, and ``class_id`` is the smallest id that links
+    lead to. Texts that repeat an id count as linked.
+
+    Equal fingerprints are one node, named by their smallest id. Nodes with a
+    rare hash in common form a bucket. Each is compared with its bucket's
+    smallest node first, and then only with those of other groups, so that a
+    large group of near copies costs comparisons in proportion to its size.
     """
-    node = F.xxhash64("spots").alias("node")
+    code = F.xxhash64("spots").alias("code")
     prints = store(documents.where("doc_id IS NOT NULL").select("doc_id", spots(F.col("text")).alias("spots")), "fingerprints")
     sets = store(
-        prints.groupBy("spots").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
-        .select("*", node, F.size("spots").alias("n")),
-        "distinct-fingerprints",
-    )
-    links = store(
-        store(_likely_pairs(sets), "likely-pairs")
-        .join(sets.select(F.col("node").alias("a"), F.col("spots").alias("spots_a")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("spots").alias("spots_b")), "b")
-        .where(likeness(F.col("spots_a"), F.col("spots_b")) >= LINKED_FROM).select("a", "b"),
-        "fingerprint-links",
+        prints.groupBy("spots").agg(F.min("doc_id").alias("node")).select("*", code, F.size("spots").alias("n")), "distinct-fingerprints"
     )
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    others = both.join(sets.select(F.col("node").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    groups = connected_components(links.toDF("u", "v")).withColumnRenamed("id", "node")
-    known = store(
-        sets.select("node", "least", "copies").join(others, "node", "left").join(groups, "node", "left").select(
-            "node", "least", F.coalesce("component", "node").alias("component"),
-            (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        ),
-        "linked-fingerprints",
+    bounds = store(sets.select("node", "n", *_parities(F.col("spots"))), "fingerprint-bounds")
+    entries = _entries(sets)
+    hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
+    buckets = store(entries.join(hubs, "key"), "fingerprint-buckets")
+
+    near_hub = (
+        buckets.where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
+        .join(_named(bounds, "u_").withColumnRenamed("u_node", "u"), "u").join(_named(bounds, "v_").withColumnRenamed("v_node", "v"), "v")
+        .where(_possible("u_", "v_")).select("u", "v")
     )
-    classes = known.groupBy("component").agg(F.min("least").alias("class_id"))
-    return prints.select("doc_id", node).join(known.join(classes, "component"), "node").select("doc_id", "class_id", "n_links")
+    groups = connected_components(_linked(near_hub, sets))
+    across = store(_linked(_links_across(buckets, bounds, groups), sets), "links-across")
+    if not across.isEmpty():
+        groups = connected_components(across.unionByName(groups.toDF("u", "v")))
+    known = sets.select("code", "node").join(groups.toDF("node", "component"), "node", "left")
+    return prints.select("doc_id", code).join(known, "code").select("doc_id", F.coalesce("component", "node").alias("class_id"))

@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -183,9 +184,35 @@ def test_alike_fingerprints_are_linked_wherever_they_stand(spark):
     least = {i: i for i in sets}
     for _ in sets:
         least = {i: min([least[i], *(least[j] for j in linked[i])]) for i in sets}
-    got = {r.doc_id: (r.class_id, r.n_links) for r in fingerprints.fingerprint_classes(rows).collect()}
-    assert got == {i: (least[i], len(linked[i])) for i in sets}
-    assert got[200][0] == 3 and got[202] == (201, 1) and got[203] == (203, 0) and len(set(least.values())) > 9
+    got = {r.doc_id: r.class_id for r in fingerprints.fingerprint_classes(rows).collect()}
+    assert got == least and got[200] == 3 and got[202] == 201 and got[203] == 203 and len(set(least.values())) > 9
+
+
+def test_fingerprint_classes_match_brute_force_on_overlapping_groups(spark):
+    # made-up texts: a large group of near copies, chains of ever less alike texts, and unlike ones that share common spots
+    draw = random.Random(5)
+    common = [f"of {w} thing" for w in invented_words(1, 6)]
+
+    def spotted(names):
+        return " ".join(draw.sample(common, 3) + [f"the {name} part" for name in names])
+
+    texts = {i: spotted([f"copy{k}" for k in draw.sample(range(30), 24)]) for i in range(60)}
+    texts |= {100 + i: spotted([f"slid{k}" for k in range(i * 4, i * 4 + 14)]) for i in range(40)}
+    texts |= {200 + i: spotted([f"own{draw.randrange(60)}" for _ in range(draw.randrange(1, 9))]) for i in range(80)}
+    rows = documents(spark, texts)
+    sets = {r.doc_id: set(r.s) for r in rows.select("doc_id", fingerprints.spots(rows.text).alias("s")).collect()}
+    least = {i: i for i in sets}
+    while True:
+        now = {i: min(least[j] for j in sets if 2 * len(sets[i] & sets[j]) >= len(sets[i] | sets[j])) for i in sets}
+        if now == least:
+            break
+        least = now
+    # a repeated row, one without an id, and none at all
+    again = rows.unionByName(documents(spark, {7: texts[7], None: "the lost part"}))
+    got = [(r.doc_id, r.class_id) for r in fingerprints.fingerprint_classes(again).collect()]
+    assert sorted(got) == sorted([*least.items(), (7, least[7])])
+    assert 1 < len(set(least.values())) < len(least)
+    assert fingerprints.fingerprint_classes(rows.where("false")).isEmpty()
 
 
 def test_personal_data_is_masked_and_learned(spark):
