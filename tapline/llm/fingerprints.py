@@ -65,18 +65,20 @@ def compare_versions(texts: DataFrame) -> DataFrame:
     """Fingerprints of ``texts(doc_id, text, edited, following)`` and how alike they are.
 
     Adds ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
-    ``near_next`` to the columns given, less the texts. Null texts count as
-    empty, and empty texts are like each other only.
+    ``near_next`` to the columns given, less the texts, and replaces columns of
+    those names. Null texts count as empty, and empty texts are like each other
+    only.
     """
-    return (
-        texts.withColumns({"own": spots(F.col("text")), "changed": spots(F.col("edited")), "other": spots(F.col("following"))})
-        .select(
-            *(c for c in texts.columns if c not in ("text", "edited", "following")),
-            printed(F.col("own")).alias("fingerprint"), printed(F.col("changed")).alias("edited_fingerprint"),
-            likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-            likeness(F.col("own"), F.col("other")).alias("near_next"),
-        )
-    )
+    own, changed, other = F.col("own"), F.col("changed"), F.col("other")
+    found = {
+        "fingerprint": printed(own), "edited_fingerprint": printed(changed),
+        "near_edited": likeness(own, changed), "near_next": likeness(own, other),
+    }
+    kept = [c for c in texts.columns if c not in ("text", "edited", "following", *found)]
+    return texts.select(
+        F.struct(*kept).alias("kept"), spots(F.col("text")).alias("own"), spots(F.col("edited")).alias("changed"),
+        spots(F.col("following")).alias("other"),
+    ).select("kept.*", *(value.alias(name) for name, value in found.items()))
 
 
 def _rarest_first(sets: DataFrame) -> Column:

@@ -171,6 +171,17 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert (got[2].near_edited, got[2].near_next) == (1, 0) and (got[3].near_edited, got[3].near_next) == (0, 1)
 
 
+def test_comparing_versions_keeps_extra_columns(spark):
+    rows = spark.createDataFrame(
+        [(1, "the cat sat", "", "", "x", "y", "z")],
+        "doc_id long, text string, edited string, following string, own string, kept string, fingerprint string",
+    )
+    got = fingerprints.compare_versions(rows)
+    assert got.columns == ["doc_id", "own", "kept", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    row = got.first()
+    assert (row.own, row.kept) == ("x", "y") and len(row.fingerprint) == 8
+
+
 def test_alike_fingerprints_are_linked_wherever_they_stand(spark):
     # made-up texts: versions of a few originals that differ in ever more chains, far apart in the order of ids
     def text(i):
