@@ -76,7 +76,8 @@ def with_bodies(pages: DataFrame, chosen: DataFrame) -> DataFrame:
         .groupBy(*RESPONSE_KEYS)
         .agg(F.max("body").alias("body"))
     )
-    return chosen.join(bodies, RESPONSE_KEYS)
+    # Without the hint, bodies that look small would be broadcast, and so pass through the driver.
+    return chosen.join(bodies.hint("merge"), RESPONSE_KEYS)
 
 
 def status_report(pages: DataFrame) -> DataFrame:
