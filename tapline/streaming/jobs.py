@@ -125,9 +125,10 @@ def streamed_directory(spark: SparkSession, store: str, spec: DatasetSpec = BREW
     """The current directory from every shard's latest winners, by run date."""
     winners = read_latest(spark, f"{store}/winners", SHARD_KEYS,
                           f"run_date date, feed string, {_text_cols(spec)}", "run_date date, feed string")
-    chosen = deduplicate(winners.select("run_date", *spec.fields), spec, keys=("run_date",))
-    empty = spark.createDataFrame([], f"{_text_cols(spec)}, first_seen date, last_seen date")
-    directory = merge_directory(empty, directory_rows(chosen, spec), spec)
+    # Rows of an id are brought together once, for the choice per run date and for the merge over run dates.
+    by_id = winners.select("run_date", *spec.fields).repartition(spec.key)
+    rows = directory_rows(deduplicate(by_id, spec, keys=("run_date",), keep_null_keys=False), spec)
+    directory = merge_directory(rows.limit(0), rows, spec)
     latest = read_or_empty(spark, f"{store}/landings", "run_date date, batch long").agg(F.max("run_date")).first()[0]
     return directory.withColumn("present", F.col("last_seen") == F.lit(latest))
 

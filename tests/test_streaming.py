@@ -1,6 +1,7 @@
 """Streaming jobs fed out of order and restarted: results equal the batch jobs."""
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,12 @@ def test_bronze_stream_equals_batch(spark, run_dir):
     assert got["a"][0] == "closed" and "z" not in got
 
 
+def test_directory_brings_rows_of_an_id_together_once(spark, run_dir):
+    store, _ = feed_bronze(spark, run_dir)
+    plan = jobs.streamed_directory(spark, store)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*\bid#", plan)) == 1
+
+
 def test_page_stream_equals_batch(spark, run_dir):
     rows = page_rows(10, "s", 1, [(1, 200, records("a", 3)), (2, 429, json.dumps({"message": "slow"}))])
     rows += page_rows(11, "s", 2, [(2, 200, records("b", 2)), (3, 200, "[]")], 100)
