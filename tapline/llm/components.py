@@ -23,10 +23,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_settled(edges: DataFrame) -> bool:
-    """Whether every node has one edge, which leads to a node without any."""
-    ends = edges.select("u", F.lit(1).alias("out")).unionByName(edges.select(F.col("v").alias("u"), F.lit(0).alias("out")))
-    each = ends.groupBy("u").agg(F.sum("out").alias("out"), F.min("out").alias("target"))
-    return each.where("out > 1 OR (out = 1 AND target = 0)").isEmpty()
+    """Whether every node has one edge at most, which leads down to a node without any."""
+    ends = edges.select("u", F.lit(1).alias("out"), F.expr("u < v").alias("up")).unionByName(
+        edges.select(F.col("v").alias("u"), F.lit(0).alias("out"), F.lit(False).alias("up"))
+    )
+    each = ends.groupBy("u").agg(F.sum("out").alias("out"), F.min("out").alias("target"), F.max("up").alias("up"))
+    # counted, since a search for a first row runs one job after the other over the partitions
+    return each.where("up OR out > 1 OR (out = 1 AND target = 0)").count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with a null end are ignored.
     """
     now = store(edges.select("u", "v").where("u <> v").distinct(), "component-edges")
-    while not _is_settled(now) or not now.where("u < v").isEmpty():
+    while not _is_settled(now):
         now = store(_small_star(_large_star(now)), "component-edges")
     return now.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
         now.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()

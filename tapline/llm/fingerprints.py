@@ -20,6 +20,8 @@ CHAIN_WORDS = 2
 LINKED_FROM = 0.5
 #: Common hashes are known from one fingerprint in so many, and so many of them are told from rare ones.
 DRAWN_ONE_IN, COMMON, SLOTS = 16, 50_000, 1 << 18
+#: Larger fingerprints get parities of their own length, of so many words at most.
+LARGE, MOST_WORDS = 128, 64
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -81,8 +83,8 @@ def compare_versions(texts: DataFrame) -> DataFrame:
     ).select("kept.*", *(value.alias(name) for name, value in found.items()))
 
 
-def _rarest_first(sets: DataFrame) -> Column:
-    """The hashes in ``spots``, common ones last.
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """``node, n, rarest``: the hashes in ``spots``, common ones last.
 
     The search relies only on all fingerprints being sorted alike. How well
     common hashes are known decides how many pairs it has to look at.
@@ -92,9 +94,15 @@ def _rarest_first(sets: DataFrame) -> Column:
     ranks = bytearray(SLOTS)
     for spot, count in reversed(common):
         ranks[spot % SLOTS] = min(255, int(12 * log2(count)))
-    rank = F.lit(bytes(ranks))
-    ranked = F.transform("spots", lambda s: F.struct(F.substring(rank, s.bitwiseAND(SLOTS - 1) + 1, F.lit(1)), s.alias("spot")))
-    return F.transform(F.sort_array(ranked), lambda r: r["spot"])
+    # a subquery, since a literal's whole text would stand in every description of the plan that the driver keeps
+    table = sets.sparkSession.createDataFrame([(bytes(ranks),)], "ranks binary").scalar()
+
+    def sort(rank: Column) -> Column:
+        return F.sort_array(F.transform("spots", lambda s: F.struct(F.substring(rank, s.bitwiseAND(SLOTS - 1) + 1, F.lit(1)), s.alias("spot"))))
+
+    return sets.select("node", "n", "spots", table.alias("ranks")).select(
+        "node", "n", F.transform(_once(F.col("ranks"), sort), lambda r: r["spot"]).alias("rarest")
+    )
 
 
 def _parities(spot_set: Column) -> list[Column]:
@@ -108,6 +116,32 @@ def _parities(spot_set: Column) -> list[Column]:
     return [flipped(word).alias(f"bits_{word}") for word in range(4)]
 
 
+def _long_parity(spot_set: Column) -> Column:
+    """Two to four bits for each hash of a large fingerprint, flipped likewise; none for others, whose 256 bits suffice."""
+    n = F.size(spot_set)
+    words = F.least(F.lit(MOST_WORDS), F.pow(F.lit(2), F.char_length(F.bin(F.floor(n / 32))))).cast("int")
+
+    def flipped(word: Column) -> Column:
+        here = F.filter(spot_set, lambda s: F.shiftright(s, 6).bitwiseAND(words - 1) == word)
+        return F.aggregate(here, F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63))
+        ))
+
+    return F.when(n > LARGE, F.transform(F.sequence(F.lit(0), words - 1), flipped)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _unshared(a: Column, b: Column) -> Column:
+    """So many hashes at least aren't shared, by two long parities of which one may have twice the words of the other."""
+    words = F.least(F.size(a), F.size(b))
+
+    def folded(bits: Column) -> Column:
+        halves = F.zip_with(F.slice(bits, F.lit(1), words), F.slice(bits, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > words, halves).otherwise(bits)
+
+    differing = F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.when(words > 0, F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)).otherwise(0)
+
+
 def _possible(a: str, b: str) -> Column:
     """Whether two fingerprints can share half of their hashes, by sizes and parities, given as columns that start with ``a`` and ``b``.
 
@@ -136,16 +170,24 @@ def _entries(sets: DataFrame) -> DataFrame:
         return F.transform(F.slice("rarest", 1, count.cast("int")), lambda s: s.cast("long") * 64 + at)
 
     upwards = keys(F.floor((2 * n - F.pow(F.lit(2), level)) / 3) + 1, level + 1)
-    return sets.select("node", "n", _rarest_first(sets).alias("rarest")).select(
+    return _rarest_first(sets).select(
         F.explode(F.concat(keys(F.floor(n / 2) + 1, level), upwards)).alias("key"), "node"
     )
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs(u, v)`` of nodes that share half of their hashes."""
+def _linked(pairs: DataFrame, sets: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The ``pairs(u, v)`` of nodes that share half of their hashes.
+
+    Sizes and parities are compared first, so that few fingerprints are sent to each other.
+    """
     of = sets.select("node", "spots")
+    likely = (
+        pairs.join(_named(bounds, "u_").withColumnRenamed("u_node", "u"), "u").join(_named(bounds, "v_").withColumnRenamed("v_node", "v"), "v")
+        .where(_possible("u_", "v_")).where(3 * _unshared(F.col("u_parity"), F.col("v_parity")) <= F.col("u_n") + F.col("v_n"))
+        .select("u", "v")
+    )
     return (
-        pairs.join(of.toDF("u", "spots_u"), "u").join(of.toDF("v", "spots_v"), "v")
+        likely.join(of.toDF("u", "spots_u"), "u").join(of.toDF("v", "spots_v"), "v")
         .where(likeness(F.col("spots_u"), F.col("spots_v")) >= LINKED_FROM).select("u", "v").distinct()
     )
 
@@ -156,7 +198,7 @@ def _links_across(buckets: DataFrame, bounds: DataFrame, groups: DataFrame) -> D
     Members of the group of the bucket's smallest node aren't compared with each other.
     """
     placed = buckets.join(
-        bounds.join(groups.toDF("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node")), "node"
+        bounds.drop("parity").join(groups.toDF("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node")), "node"
     )
     centres = placed.where("node = hub").groupBy("key").agg(F.min("component").alias("centre"))
     members = store(
@@ -184,18 +226,14 @@ def fingerprint_classes(documents: DataFrame) -> DataFrame:
     sets = store(
         prints.groupBy("spots").agg(F.min("doc_id").alias("node")).select("*", code, F.size("spots").alias("n")), "distinct-fingerprints"
     )
-    bounds = store(sets.select("node", "n", *_parities(F.col("spots"))), "fingerprint-bounds")
+    bounds = store(sets.select("node", "n", *_parities(F.col("spots")), _long_parity(F.col("spots")).alias("parity")), "fingerprint-bounds")
     entries = _entries(sets)
     hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
     buckets = store(entries.join(hubs, "key"), "fingerprint-buckets")
 
-    near_hub = (
-        buckets.where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
-        .join(_named(bounds, "u_").withColumnRenamed("u_node", "u"), "u").join(_named(bounds, "v_").withColumnRenamed("v_node", "v"), "v")
-        .where(_possible("u_", "v_")).select("u", "v")
-    )
-    groups = connected_components(_linked(near_hub, sets))
-    across = store(_linked(_links_across(buckets, bounds, groups), sets), "links-across")
+    near_hub = buckets.where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
+    groups = connected_components(_linked(near_hub, sets, bounds))
+    across = store(_linked(_links_across(buckets, bounds, groups), sets, bounds), "links-across")
     if not across.isEmpty():
         groups = connected_components(across.unionByName(groups.toDF("u", "v")))
     known = sets.select("code", "node").join(groups.toDF("node", "component"), "node", "left")

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from training_texts import documents, invented_words
 
 from tapline.llm import chat, contamination, fingerprints, licenses, private_data, toxicity, url_rules
@@ -226,6 +227,28 @@ def test_fingerprint_classes_match_brute_force_on_overlapping_groups(spark):
     assert fingerprints.fingerprint_classes(rows.where("false")).isEmpty()
 
 
+def test_parities_tell_large_fingerprints_apart_and_keep_like_ones(spark):
+    rows = []
+    for n in (129, 255, 256, 700, 1500):
+        # made-up hashes: a set beside one that has nothing of it, and beside one that has most of it and is larger
+        own = random.Random(n).sample(range(-(2**31), 2**31), 2 * n)
+        rows += [(n, False, own[:n], own[n : 2 * n]), (n, True, own[:n], own[n // 10 : n + n // 5])]
+    sets = spark.createDataFrame(rows, "n int, alike boolean, a array<int>, b array<int>")
+    unshared = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
+    least = fingerprints._unshared(fingerprints._long_parity(F.col("a")), fingerprints._long_parity(F.col("b")))
+    for row in sets.select("alike", unshared.alias("unshared"), least.alias("least"), (F.size("a") + F.size("b")).alias("total")).collect():
+        assert row.least <= row.unshared
+        assert (3 * row.least <= row.total) == row.alike
+
+
+def test_plans_of_the_fingerprint_search_stay_short(spark, capsys):
+    sets = spark.createDataFrame([(1, 2, [5, 6]), (2, 2, [6, 7])], "node long, n int, spots array<int>")
+    entries = fingerprints._entries(sets)
+    entries.explain(True)
+    assert 0 < len(capsys.readouterr().out) < 100_000
+    assert {r.node for r in entries.collect()} == {1, 2}
+
+
 def test_personal_data_is_masked_and_learned(spark):
     # made-up contact data and keys
     texts = {i: f"é contact user{i}@mail.example now" for i in range(30)}
