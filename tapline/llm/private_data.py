@@ -141,7 +141,8 @@ def learn_patterns(found: DataFrame) -> DataFrame:
     scores, now, before = pairs.select("found", "seed", F.col("seed").cast("double").alias("score")).distinct(), 0, -1
     while now > before:
         support = pairs.join(scores.where(F.col("score") >= CONFIDENT), ["found", "seed"]).groupBy("pattern").count()
-        known = pairs.join(support.where(F.col("count") >= LEAST_SEEDS).select("pattern"), "pattern")
+        # stored, since each round of scores would select the patterns again
+        known = store(pairs.join(support.where(F.col("count") >= LEAST_SEEDS).select("pattern"), "pattern"), "supported-patterns")
         for _ in range(ROUNDS):
             trust = known.join(scores, ["found", "seed"]).groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
             trust = store(trust, "pattern-trust")

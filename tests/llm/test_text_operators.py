@@ -300,3 +300,19 @@ def test_a_text_with_thousands_of_addresses_is_masked_whole(spark):
     found = private_data.with_entities(documents(spark, {1: text})).select("entities").first().entities
     assert [(text[s.start : s.end], s.found) for s in found] == [(a, a) for a in addresses]
     assert private_data.mask_private_data(documents(spark, {1: text})).first().text == " é ".join(["<email>"] * 3000)
+
+
+def test_rounds_of_scores_dont_select_the_patterns_again(spark, monkeypatch, capsys):
+    # made-up addresses and staff numbers
+    texts = {i: f"write to person{i}@mail.example now, or staff badge{i:05d} now" for i in range(6)}
+    joins, keep = {}, private_data.store
+
+    def stored(frame, name):
+        frame.explain()
+        joins.setdefault(name, []).append(len(re.findall(r"\w*Join ", capsys.readouterr().out)))
+        return keep(frame, name)
+
+    monkeypatch.setattr(private_data, "store", stored)
+    trusted = private_data.learn_patterns(private_data.with_entities(documents(spark, texts)))
+    assert "after now" in {r.pattern for r in trusted.collect()}
+    assert max(joins["pattern-trust"]) <= 2
